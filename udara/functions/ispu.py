@@ -96,18 +96,3 @@ def composite(subs: dict[str, Column], order=STORED_ORDER) -> tuple[Column, Colu
     for p in order:
         dom = dom.when(subs[p] == score, F.lit(p.upper()))
     return score, dom
-
-
-def window_sub_index(pollutant: str, total: Column, valid: Column, gap: str = "cap") -> Column:
-    """Sub-index of a window mean given the sum and count of its valid values."""
-    return F.when(valid >= MIN_VALID, sub_index(pollutant, total / valid, gap)).otherwise(F.lit(0))
-
-
-def scored_columns(sums: dict[str, Column], counts: dict[str, Column], order=STORED_ORDER,
-                   gap: str = "cap") -> dict[str, Column]:
-    """Sub-indices, score, dominant and category from per-pollutant window sums and counts."""
-    subs = {p: window_sub_index(p, sums[p], counts[p], gap) for p in STORED_ORDER}
-    score, dom = composite(subs, order)
-    out = {f"s_{p}": subs[p] for p in STORED_ORDER}
-    out.update(score=score, dominant=dom)
-    return out

@@ -43,15 +43,21 @@ def sub_index_rows(readings: DataFrame, gap: str = "cap") -> DataFrame:
         (any_gap if gap == "cap" else F.lit(False)).alias("in_gap"))
 
 
-def _with_score(df: DataFrame, order=ispu.STORED_ORDER, gap: str = "cap",
+def with_score(df: DataFrame, order=ispu.STORED_ORDER, gap: str = "cap",
                 sum_col="sum_{}", n_col="n_{}") -> DataFrame:
-    """From per-pollutant sums and valid counts, add s_*, score, dominant and category."""
-    subs = {f"s_{p}": ispu.window_sub_index(p, F.col(sum_col.format(p)), F.col(n_col.format(p)), gap)
-            for p in POLLUTANTS}
-    df = df.withColumns(subs)
+    """From per-pollutant sums and valid counts, add s_*, score, dominant and category.
+
+    The window mean is its own column so each band test reads an attribute;
+    this keeps the generated code and the optimizer's constraint sets small.
+    """
+    means = {f"_mean_{p}": F.when(F.col(n_col.format(p)) >= ispu.MIN_VALID,
+                                  F.col(sum_col.format(p)) / F.col(n_col.format(p)))
+             for p in POLLUTANTS}
+    df = df.withColumns(means)
+    df = df.withColumns({f"s_{p}": ispu.sub_index(p, F.col(f"_mean_{p}"), gap) for p in POLLUTANTS})
     score, dom = ispu.composite({p: F.col(f"s_{p}") for p in POLLUTANTS}, order)
     df = df.withColumns({"score": score, "dominant": dom})
-    return df.withColumn("category", ispu.category(F.col("score")))
+    return df.withColumn("category", ispu.category(F.col("score"))).drop(*means)
 
 
 def _valid(p: str) -> Column:
@@ -75,7 +81,7 @@ def index_at(readings: DataFrame, as_of=None, gap: str = "cap") -> DataFrame:
     hour = as_hour(as_of, readings)
     win = readings.where((F.col("ts") >= hour - F.expr("INTERVAL 23 HOURS")) & (F.col("ts") <= hour))
     agg = win.groupBy("region_id").agg(F.max("ts").alias("reading_ts"), *window_aggregates())
-    scored = _with_score(agg, gap=gap)
+    scored = with_score(agg, gap=gap)
     return scored.select(
         "region_id", hour.alias("ts"), "reading_ts", F.col("score").cast("int").alias("score"),
         "category", "dominant",
@@ -100,7 +106,7 @@ def rolling_index(readings: DataFrame, gap: str = "cap", block_rows: int = DEFAU
         cols[f"sum_{p}"] = F.sum(_valid(p)).over(w)
         cols[f"n_{p}"] = F.count(_valid(p)).over(w)
     framed = frames.withColumns(cols).where(~F.col("_halo"))
-    scored = _with_score(framed, gap=gap)
+    scored = with_score(framed, gap=gap)
     if not keep_invalid:
         scored = scored.where(F.col("score") > 0)
     return scored.select("region_id", "ts", F.col("score").cast("int").alias("score"), "category", "dominant")

@@ -24,11 +24,27 @@ def build_session(master: str | None = None, app_name: str = "udara",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", os.environ.get("UDARA_DRIVER_MEMORY", "8g")))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
+    prepare(spark)
+    return spark
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings every job needs, applied to whatever session runs it.
+
+    Stored times are naive UTC, so casts between timestamp kinds (streams
+    need them for watermarks) must run in the UTC zone. The index is a wide
+    generated CASE per pollutant; the optimizer's constraint inference
+    over such projections grows combinatorially, and these jobs need none of
+    the filters it would infer, so it is switched off.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from udara.session import prepare
+
 _SIX = ", ".join(f"{p} double" for p in ("pm25", "pm10", "so2", "co", "no2", "o3"))
 _SIX_TEXT = ", ".join(f"{p} string" for p in ("pm25", "pm10", "so2", "co", "no2", "o3"))
 _ERRS = ", ".join(f"err_{p} double" for p in ("pm25", "pm10", "so2", "co", "no2", "o3"))
@@ -66,7 +68,7 @@ class Tables:
     """Lazy accessor for the stored tables of one tables folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
