@@ -9,7 +9,7 @@ over raw readings are computed in blocks instead:
 2. ``blocked`` cuts each series into blocks of ``block_rows`` positions and
    copies the few rows a frame needs from the neighbouring block (a halo), so
    a window partitioned by (series, block) sees complete frames.
-3. ``running_sum`` gives a prefix sum over a series from block totals.
+3. ``running_sums`` gives a prefix sum over a series from block totals.
 
 Every step is a hash aggregate, an equi-join or a window over bounded
 partitions; nothing holds a whole series in one task.
@@ -69,18 +69,21 @@ def blocked(df: DataFrame, lookback: int, lookahead: int = 0, block_rows: int =
     return out
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                block_rows: int = DEFAULT_BLOCK_ROWS, pos: str = "pos") -> DataFrame:
-    """Inclusive prefix sum of ``value`` along ``pos`` within each series."""
+def running_sums(df: DataFrame, keys: Sequence[str], values: dict[str, str],
+                 block_rows: int = DEFAULT_BLOCK_ROWS, pos: str = "pos") -> DataFrame:
+    """Inclusive prefix sums along ``pos`` within each series, for several columns at once.
+
+    ``values`` maps each input column to its output column. Block totals are
+    one small aggregate; their running offsets a window over blocks.
+    """
     keys = list(keys)
     p = F.col(pos)
     d = df.withColumn("_blk", F.floor(p / F.lit(block_rows)).cast("long"))
-    totals = d.groupBy(*keys, "_blk").agg(F.sum(value).alias("_t"))
-    starts = totals.select(*keys, "_blk",
-                           F.coalesce(F.sum("_t").over(Window.partitionBy(*keys).orderBy("_blk")
-                                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                                      F.lit(0)).alias("_start"))
+    totals = d.groupBy(*keys, "_blk").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_blk", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_s_{v}")
+                                            for v in values])
     inner = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    return (d.join(starts, [*keys, "_blk"])
-            .withColumn(out, F.col("_start") + F.sum(value).over(inner))
-            .drop("_blk", "_start"))
+    j = d.join(starts, [*keys, "_blk"])
+    return (j.withColumns({out: F.col(f"_s_{v}") + F.sum(v).over(inner) for v, out in values.items()})
+            .drop("_blk", *[f"_s_{v}" for v in values]))

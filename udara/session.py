@@ -45,9 +45,28 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    ship_by_value()
     return spark
 
 
+def ship_by_value() -> None:
+    """Send this package's executor-side functions to Python workers by value.
+
+    Grouped pandas functions are pickled by reference by default, which needs
+    the package installed on every executor. Pickling the modules that define
+    them by value lets jobs run where only the driver has the package.
+    """
+    from pyspark import cloudpickle
+
+    import udara.operators.diagnostics as diagnostics
+
+    for module in (diagnostics,):
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
