@@ -59,8 +59,9 @@ def ship_by_value() -> None:
     from pyspark import cloudpickle
 
     import udara.operators.diagnostics as diagnostics
+    import udara.operators.kernels as kernels
 
-    for module in (diagnostics,):
+    for module in (diagnostics, kernels):
         try:
             cloudpickle.register_pickle_by_value(module)
         except ValueError:
