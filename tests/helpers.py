@@ -57,10 +57,11 @@ def same(a, b, rel=1e-9, abs_=1e-9):
     return a == b
 
 
-def assert_same_rows(spark_df, expected_pdf, cols=None, rel=1e-9, abs_=1e-9, max_show=5):
+def assert_same_rows(spark_df, expected_pdf, cols=None, rel=1e-9, abs_=1e-9, max_show=5, edge_rate=0.0):
+    """Order-free equality; ``edge_rate`` tolerates that share of rows decided by a mean on a band or rounding edge."""
     cols = cols or list(spark_df.columns)
     got = sorted(rows_of(spark_df.toPandas(), cols), key=_key)
     exp = sorted(rows_of(expected_pdf, cols), key=_key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     bad = [(g, e) for g, e in zip(got, exp) if not all(same(x, y, rel, abs_) for x, y in zip(g, e))]
-    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_show]}"
+    assert len(bad) <= edge_rate * len(got), f"{len(bad)} rows differ, e.g. {bad[:max_show]}"

@@ -37,8 +37,8 @@ def test_incomplete_bundle_is_refused(spark, trained):
         forecasting.save_bundle({"pm25": fitted["pm25"]}, [], regions_idx, "/nonexistent/never-written")
 
 
-def test_publish_gives_24_rows(spark, sf0001):
-    out = models.publish_forecasts(spark, sf0001).toPandas()
+def test_publish_gives_24_rows(spark, sf0001, trained):
+    out = models.publish_forecasts(spark, sf0001, bundle_path=trained[3]).toPandas()
     assert len(out) > 0
     assert (out.groupby("region_id").size() == 24).all()
     assert (out[["pm25", "pm10", "so2", "co", "no2", "o3"]] >= 0).all().all()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -23,7 +24,10 @@ from udara import POLLUTANTS
 from udara.operators.features import HORIZON, NUMERIC_FEATURES, model_features
 
 INDICATORS = ("hour", "weekday", "month", "region")
-DEFAULT_PARAMS = {"maxIter": 8, "maxDepth": 4, "stepSize": 0.3, "subsamplingRate": 0.8, "maxBins": 24, "seed": 42}
+# Small, damped boosting: the fitted change from persistence is shrunk, so a
+# model that finds little signal stays close to the persistence forecast.
+DEFAULT_PARAMS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20, "subsamplingRate": 0.8,
+                  "maxBins": 24, "seed": 42}
 
 
 def region_index(regions: DataFrame) -> DataFrame:
@@ -102,15 +106,20 @@ def fit_forecaster(train: DataFrame, regions_idx: DataFrame, params: dict | None
     params = {**DEFAULT_PARAMS, **(params or {})}
     base = indicator_indices(train, regions_idx)
     parallelism = train.sparkSession.sparkContext.defaultParallelism
-    models = {}
-    for p in POLLUTANTS:
+
+    def fit_one(p: str) -> PipelineModel:
         keep = ["region_id", "ts", *model_features(p), *[f"{p}_lead{h}" for h in range(1, HORIZON + 1)],
                 *[f"{v}_idx" for v in INDICATORS]]
         rows = stack_horizons(base.select(*keep), p).where(F.col("label").isNotNull()).repartition(parallelism)
         enc, asm = _assembler_stages(p)
         gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="_yhat", **params)
-        models[p] = Pipeline(stages=[enc, asm, gbt]).fit(rows)
-    return models
+        return Pipeline(stages=[enc, asm, gbt]).fit(rows)
+
+    # The six fits are independent; running them from concurrent driver
+    # threads overlaps their many small per-level jobs.
+    with ThreadPoolExecutor(max_workers=len(POLLUTANTS)) as pool:
+        futures = {p: pool.submit(fit_one, p) for p in POLLUTANTS}
+        return {p: f.result() for p, f in futures.items()}
 
 
 def predict(models: dict[str, PipelineModel], df: DataFrame, regions_idx: DataFrame, with_target: bool) -> DataFrame:
