@@ -12,19 +12,21 @@ def _null_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, carry=()) -> DataFrame:
     """One row per (region_id, ts): the row stored last.
 
     Latest created_at wins (null is oldest); remaining ties go to the greatest
     pm25, then pm10, so2, co, no2, o3, with null and NaN lowest. A hash
     aggregate with a fixed-size partial buffer, so repeated keys are combined
     map-side and a dense region spreads over many shuffle partitions.
+    ``carry`` names columns that depend only on (region_id, ts), such as its
+    hour, kept as grouping keys so an existing partitioning on them is reused.
     """
     order = F.struct(F.col("created_at"), *[_null_nan(F.col(p)).alias(p) for p in POLLUTANTS])
     row = F.struct(*[F.col(p) for p in POLLUTANTS], F.col("created_at"))
-    return (readings.groupBy("region_id", "ts")
+    return (readings.groupBy("region_id", *carry, "ts")
             .agg(F.max_by(row, order).alias("_r"))
-            .select("region_id", "ts", *[F.col(f"_r.{p}").alias(p) for p in POLLUTANTS],
+            .select("region_id", *carry, "ts", *[F.col(f"_r.{p}").alias(p) for p in POLLUTANTS],
                     F.col("_r.created_at").alias("created_at")))
 
 

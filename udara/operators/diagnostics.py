@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from udara import POLLUTANTS
 from udara.operators.clean import current_readings
 from udara.operators.hourly import interpolate, long_values, resample_hourly
-from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, running_sums, with_position
+from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, current_positions, running_sums
 from udara.operators.quantiles import exact_quantiles, pivot_quantiles
 
 
@@ -196,8 +196,7 @@ def top_regions(readings: DataFrame, regions: DataFrame, pollutant: str = "co",
 
 def _positioned(readings: DataFrame, block_rows: int) -> DataFrame:
     """Current rows per (region, ts) with their position and the previous row's values."""
-    cur = current_readings(readings).select("region_id", "ts", *POLLUTANTS)
-    pos = with_position(cur, ["region_id"], ["ts"], F.date_trunc("hour", F.col("ts")))
+    pos = current_positions(readings, POLLUTANTS)
     fr = blocked(pos, lookback=1, block_rows=block_rows)
     w = Window.partitionBy("region_id", "_blk").orderBy("pos")
     return (fr.withColumns({f"_prev_{p}": F.lag(p, 1).over(w) for p in POLLUTANTS})

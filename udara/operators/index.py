@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from udara import POLLUTANTS
 from udara.functions import ispu
 from udara.operators.clean import current_readings
-from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, with_position
+from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, current_positions
 
 SUB_COLS = [f"s_{p}" for p in POLLUTANTS]
 
@@ -96,8 +96,7 @@ def rolling_index(readings: DataFrame, gap: str = "cap", block_rows: int = DEFAU
     computed in position blocks so a dense region does not land in one task.
     Only scores above 0 are returned unless ``keep_invalid``.
     """
-    cur = current_readings(readings).select("region_id", "ts", *POLLUTANTS)
-    pos = with_position(cur, ["region_id"], ["ts"], F.date_trunc("hour", F.col("ts")))
+    pos = current_positions(readings, POLLUTANTS)
     lookback = ispu.WINDOW_ROWS - 1
     frames = blocked(pos, lookback=lookback, block_rows=block_rows)
     w = Window.partitionBy("region_id", "_blk").orderBy("pos").rowsBetween(-lookback, 0)

@@ -25,25 +25,40 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 1_000_000
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None = None,
                   pos: str = "pos") -> DataFrame:
     """Add the 0-based position of each row within its series.
 
     ``order`` must be a total order within a series and ``bucket`` a coarse
-    value that never decreases along it (for example the hour of ``ts``).
+    value that never decreases along it (for example the hour of ``ts``);
+    when None, ``df`` already has it as ``_bucket``. Rows partitioned by
+    (keys, ``_bucket``) beforehand are numbered without another shuffle.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", bucket) if bucket is not None else df
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(*keys, "_bucket",
                             (F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_n"))
                             .alias("_off"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (b.join(offsets, [*keys, "_bucket"])
+    return (b.join(offsets.hint("shuffle_hash"), [*keys, "_bucket"])
             .withColumn(pos, F.col("_off") + F.row_number().over(within) - 1)
             .drop("_bucket", "_off"))
 
 
+def current_positions(readings: DataFrame, cols) -> DataFrame:
+    """Current reading per (region_id, ts) numbered along each region's time order.
+
+    One shuffle by (region, hour) serves the de-duplication, the hourly
+    counts and the numbering inside each hour.
+    """
+    from udara.operators.clean import current_readings
+    hour = F.date_trunc("hour", F.col("ts"))
+    b = readings.withColumn("_bucket", hour).repartition("region_id", "_bucket")
+    cur = current_readings(b, carry=("_bucket",)).select("region_id", "_bucket", "ts", *cols)
+    return with_position(cur, ["region_id"], ["ts"])
+
+
 def blocked(df: DataFrame, lookback: int, lookahead: int = 0, block_rows: int = DEFAULT_BLOCK_ROWS,
             pos: str = "pos") -> DataFrame:
     """Assign blocks of positions and add halo copies for frames that cross blocks.
