@@ -211,11 +211,20 @@ def stamp_active_model(models: DataFrame) -> DataFrame:
 
 
 def upsert_forecasts(stored: DataFrame, new: DataFrame, issued_at) -> DataFrame:
-    """Stored forecasts after replacing every row of each new (region_id, target_ts) by the new one."""
+    """Stored forecasts after replacing every row of each new (region_id, target_ts) by the new one.
+
+    A replaced key keeps its lowest stored forecast_id, so audit logs stay
+    linked and a repeated publish rewrites the same rows; new keys get a
+    null id for the store to assign.
+    """
     cols = ["forecast_id", "region_id", "model_id", "issued_at", "target_ts", *POLLUTANTS, "status"]
-    kept = stored.join(new.select("region_id", "target_ts"), ["region_id", "target_ts"], "left_anti")
-    add = new.select(F.lit(None).cast("bigint").alias("forecast_id"), "region_id", F.col("model_id").cast("bigint"),
-                     F.lit(issued_at).cast("timestamp_ntz").alias("issued_at") if not hasattr(issued_at, "_jc")
-                     else issued_at.cast("timestamp_ntz").alias("issued_at"),
-                     "target_ts", *POLLUTANTS, F.lit("PENDING").alias("status"))
-    return kept.select(*cols).unionByName(add.select(*cols))
+    keys = new.select("region_id", "target_ts")
+    kept = stored.join(keys, ["region_id", "target_ts"], "left_anti").select(*cols)
+    old_ids = (stored.join(keys, ["region_id", "target_ts"], "left_semi")
+               .groupBy("region_id", "target_ts").agg(F.min("forecast_id").alias("forecast_id")))
+    stamp = issued_at if hasattr(issued_at, "_jc") else F.lit(issued_at)
+    add = (new.join(old_ids, ["region_id", "target_ts"], "left")
+           .select("forecast_id", "region_id", F.col("model_id").cast("bigint"),
+                   stamp.cast("timestamp_ntz").alias("issued_at"), "target_ts", *POLLUTANTS,
+                   F.lit("PENDING").alias("status")))
+    return kept.unionByName(add.select(*cols))

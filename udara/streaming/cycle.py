@@ -37,8 +37,10 @@ def ingest_hour(store: Store, hour) -> DataFrame:
 
 
 def audit_hour(store: Store, hour) -> DataFrame:
+    """Log errors of forecasts due by the cycle hour; later targets wait for their own cycle."""
     forecasts, validations = store.read("forecasts"), store.read("validations")
-    logs = evaluation.audit_forecasts(forecasts, store.read("readings"), validations)
+    due = forecasts.where(F.col("target_ts") <= hour)
+    logs = evaluation.audit_forecasts(due, store.read("readings"), validations)
     logs = _with_ids(logs.withColumn("validated_at", hour), validations, "validation_id", ["forecast_id"])
     logs = logs.select(*validations.columns)
     n = logs.count()
