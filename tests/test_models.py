@@ -8,8 +8,10 @@ from udara.plans import models
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sf0001):
-    return models.train_models(spark, sf0001)
+def trained(spark, sf001):
+    # On the smallest tables the position split trains on a single region, so
+    # held-out skill is transfer to unseen regions; sf0.01 has many regions.
+    return models.train_models(spark, sf001)
 
 
 def test_held_out_beats_persistence(spark, trained):
@@ -37,8 +39,8 @@ def test_incomplete_bundle_is_refused(spark, trained):
         forecasting.save_bundle({"pm25": fitted["pm25"]}, [], regions_idx, "/nonexistent/never-written")
 
 
-def test_publish_gives_24_rows(spark, sf0001, trained):
-    out = models.publish_forecasts(spark, sf0001, bundle_path=trained[3]).toPandas()
+def test_publish_gives_24_rows(spark, sf001, trained):
+    out = models.publish_forecasts(spark, sf001, bundle_path=trained[3]).toPandas()
     assert len(out) > 0
     assert (out.groupby("region_id").size() == 24).all()
     assert (out[["pm25", "pm10", "so2", "co", "no2", "o3"]] >= 0).all().all()
