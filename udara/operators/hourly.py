@@ -150,14 +150,33 @@ def lead_targets(df: DataFrame, horizon: int = 24, cols=POLLUTANTS) -> DataFrame
     return df.withColumns({f"{p}_lead{h}": F.lead(p, h).over(_series()) for p in cols for h in range(1, horizon + 1)})
 
 
-def rolling_features(df: DataFrame, n: int = 72, cols=POLLUTANTS) -> DataFrame:
-    """Mean and maximum over the row and up to n-1 rows before it; one value suffices."""
-    w = _series().rowsBetween(-(n - 1), 0)
+def with_rolling(df: DataFrame, n: int = 72, cols=POLLUTANTS) -> DataFrame:
+    """Add ``<p>_mean<n>`` and ``<p>_max<n>`` over the row and up to n-1 rows before it.
+
+    Means are differences of running sums and counts (one pass per series
+    instead of re-aggregating every frame); maxima use the sliding frame.
+    A window without values gives null.
+    """
+    order = _series()
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    run = {}
+    for p in cols:
+        run[f"_rs_{p}"] = F.sum(F.col(p)).over(upto)
+        run[f"_rc_{p}"] = F.count(F.col(p)).over(upto)
+        run[f"{p}_max{n}"] = F.max(p).over(order.rowsBetween(-(n - 1), 0))
+    d = df.withColumns(run)
     out = {}
     for p in cols:
-        out[f"{p}_mean{n}"] = F.avg(p).over(w)
-        out[f"{p}_max{n}"] = F.max(p).over(w)
-    return df.withColumns(out)
+        s_prev = F.coalesce(F.lag(f"_rs_{p}", n).over(order), F.lit(0.0))
+        c_prev = F.coalesce(F.lag(f"_rc_{p}", n).over(order), F.lit(0))
+        cnt = F.col(f"_rc_{p}") - c_prev
+        out[f"{p}_mean{n}"] = F.when(cnt > 0, (F.coalesce(F.col(f"_rs_{p}"), F.lit(0.0)) - s_prev) / cnt)
+    return d.withColumns(out).drop(*[f"_r{k}_{p}" for p in cols for k in ("s", "c")])
+
+
+def rolling_features(df: DataFrame, n: int = 72, cols=POLLUTANTS) -> DataFrame:
+    """Mean and maximum over the row and up to n-1 rows before it; one value suffices."""
+    return with_rolling(df, n, cols)
 
 
 def cleaned_hourly(readings: DataFrame) -> DataFrame:

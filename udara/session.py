@@ -84,3 +84,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint in the cluster's shared checkpoint folder.
+
+    Used where one derived frame feeds several passes (the two passes of an
+    exact quantile and the capping that follows), so it is computed once.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_dir(spark, "lineage"))
+    return df.checkpoint()
