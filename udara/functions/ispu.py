@@ -2,8 +2,8 @@
 
 A concentration is scored by linear interpolation inside the band that holds
 it. Both band ends are inclusive, so a value between two bands (for example
-PM2.5 of 15.55) matches no band; like the original service it then scores
-500 unless ``gap="next_band"`` is asked for.
+PM2.5 of 15.55) matches no band and by default scores 500 (``gap="cap"``);
+``gap="next_band"`` gives the lowest score of the band above instead.
 """
 
 from __future__ import annotations

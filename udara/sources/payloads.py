@@ -1,9 +1,8 @@
 """Provider payloads: parsing air-pollution API responses into readings.
 
 Bodies are parsed with an explicit schema. Components are read as a map so
-an absent key (the provider omitted the pollutant, recorded as 0 like the
-original collector) can be told apart from a key sent as JSON null (kept
-null).
+an absent key (the provider omitted the pollutant; recorded as 0) can be
+told apart from a key sent as JSON null (kept null).
 """
 
 from __future__ import annotations
