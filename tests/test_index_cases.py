@@ -91,3 +91,16 @@ def test_running_sums_across_blocks(spark):
     assert all(r.cum == r.pos + 1 for r in out)
     fr = blocked(pos, lookback=2, lookahead=1, block_rows=5)
     assert fr.where(~F.col("_halo")).count() == 200
+
+
+def test_runs_match_with_tiny_blocks(spark, sf0001):
+    """Freeze and spike runs cross many block boundaries and still give the same answer."""
+    from udara.operators import diagnostics
+    from udara.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    a = sorted(diagnostics.spike_episodes(t.readings).collect())
+    b = sorted(diagnostics.spike_episodes(t.readings, block_rows=7).collect())
+    assert a == b
+    c = sorted(diagnostics.sensor_freeze(t.readings, t.regions).collect())
+    d = sorted(diagnostics.sensor_freeze(t.readings, t.regions, block_rows=7).collect())
+    assert c == d and len(c) > 0
