@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows, duck
 from udara.plans import diagnostics, reference_sql
 
 JOBS = ["quality_audit", "describe_pollutants", "histogram", "density", "box_stats", "correlation_matrix",
-        "diurnal_profile", "top_regions", "sensor_freeze", "spike_episodes", "spike_summary"]
+        "diurnal_profile", "top_regions", "sensor_freeze", "spike_episodes", "spike_summary", "daily_coverage"]
 
 
 @pytest.mark.parametrize("name", JOBS)

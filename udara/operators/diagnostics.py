@@ -331,3 +331,22 @@ def pacf(readings: DataFrame, pollutant: str = "pm25", lags: int = 72) -> DataFr
     """Partial autocorrelation by Yule-Walker (Durbin-Levinson on the acf), one small group per region."""
     a = acf(readings, pollutant, lags).select("region_id", "lag", "n", "acf")
     return a.groupBy("region_id").applyInPandas(_durbin_levinson, PACF_SCHEMA)
+
+
+def daily_coverage(readings: DataFrame) -> DataFrame:
+    """Per region and UTC day: rows, hours with a reading, hours with a valid value per pollutant.
+
+    ``index_ready`` is true when some pollutant has at least 18 valid hours,
+    the least a day needs for a valid 24-hour index. Two aggregations (per
+    hour, then per day), both combined map-side.
+    """
+    valid = {p: F.col(p).isNotNull() & ~F.isnan(p) & (F.col(p) >= 0) for p in POLLUTANTS}
+    hours = (readings.select("region_id", F.to_date("ts").alias("day"), F.hour("ts").alias("_h"), *POLLUTANTS)
+             .groupBy("region_id", "day", "_h")
+             .agg(F.count(F.lit(1)).alias("_rows"), *[F.max(valid[p].cast("int")).alias(f"_v_{p}") for p in POLLUTANTS]))
+    days = hours.groupBy("region_id", "day").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("hours"),
+        *[F.sum(f"_v_{p}").alias(f"valid_hours_{p}") for p in POLLUTANTS])
+    return days.select("region_id", "day", F.col("rows").cast("bigint"), F.col("hours").cast("bigint"),
+                       *[F.col(f"valid_hours_{p}").cast("bigint") for p in POLLUTANTS],
+                       (F.greatest(*[F.col(f"valid_hours_{p}") for p in POLLUTANTS]) >= 18).alias("index_ready"))

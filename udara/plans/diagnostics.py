@@ -78,3 +78,8 @@ def acf(spark: SparkSession, tables_dir: str, pollutant: str = "pm25", lags: int
 def pacf(spark: SparkSession, tables_dir: str, pollutant: str = "pm25", lags: int = 72) -> DataFrame:
     """Partial autocorrelation of each region's hourly series."""
     return D.pacf(Tables(spark, tables_dir).readings, pollutant, lags)
+
+
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and day, how many hours have readings and valid values per pollutant."""
+    return D.daily_coverage(Tables(spark, tables_dir).readings)
