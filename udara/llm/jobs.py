@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import language, quality, toxicity
+from udara.llm import language, near_copies, quality, toxicity
 from udara.llm.samples import remainder
 
 
@@ -37,3 +37,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.identify(documents, language.fit(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
                         F.col("language_score").alias("score"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document, and which one of the group to keep."""
+    return near_copies.near_copies(read(spark, tables_dir, "documents"))
