@@ -68,13 +68,16 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     seeds = np.concatenate([np.zeros(0, np.uint64), *sets])
     values, step = np.zeros(len(seeds)), 0
     while len(seeds):
-        step += 1
-        drawn = mix(seeds + np.uint64(step * 0x632BE59BD9B4E019 % (1 << 64)))
-        values = values - np.log1p(-(drawn >> np.uint64(11)).astype(np.float64) * 2.0 ** -53) / REGISTERS
-        inside = values < limits[owner]
-        seeds, values, owner = seeds[inside], values[inside], owner[inside]
-        places = owner * REGISTERS + (drawn[inside] % np.uint64(REGISTERS)).astype(np.int64)
-        np.minimum.at(flat, places, values)
+        steps = np.arange(step, step + max(1, 8192 // len(seeds)), dtype=np.uint64)
+        step += len(steps)
+        drawn = mix(seeds[:, None] + steps * np.uint64(0x632BE59BD9B4E019))
+        gaps = -np.log1p((drawn >> np.uint64(11)).astype(np.float64) * -2.0 ** -53) / REGISTERS
+        reached = values[:, None] + (np.cumsum(gaps, axis=1) if len(steps) > 1 else gaps)
+        inside = reached < limits[owner][:, None]
+        places = (owner[:, None] * REGISTERS + (drawn & np.uint64(REGISTERS - 1)).astype(np.int64))[inside]
+        np.minimum.at(flat, places, reached[inside])
+        more = inside[:, -1]
+        seeds, values, owner = seeds[more], reached[more, -1], owner[more]
     return np.clip(np.floor(20_000 - np.log(least) / np.log(BASE)), 0, 65_535).astype(np.uint16)
 
 
