@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import language, near_copies, quality, toxicity
+from udara.llm import language, near_copies, packing, quality, toxicity
 from udara.llm.samples import remainder
+from udara.llm.token_counts import TokenTotals
+from udara.llm.tokens import byte_bpe
+from udara.session import scratch_dir
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +45,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near copies of every document, and which one of the group to keep."""
     return near_copies.near_copies(read(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and packed into training sequences of 1024 tokens."""
+    return packing.packed(read(spark, tables_dir, "documents"), byte_bpe(spark))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of all documents by source, language and tokenizer, from a new set of totals."""
+    totals = TokenTotals(spark, scratch_dir(spark, "token-totals"))
+    totals.commit("documents", read(spark, tables_dir, "documents").withColumn("sign", F.lit(1)), byte_bpe(spark))
+    return totals.totals()
