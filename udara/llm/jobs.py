@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import language, near_copies, packing, quality, toxicity
+from udara.llm import decontamination, language, near_copies, packing, quality, toxicity
 from udara.llm.samples import remainder
 from udara.llm.token_counts import TokenTotals
 from udara.llm.tokens import byte_bpe
@@ -57,3 +57,8 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = TokenTotals(spark, scratch_dir(spark, "token-totals"))
     totals.commit("documents", read(spark, tables_dir, "documents").withColumn("sign", F.lit(1)), byte_bpe(spark))
     return totals.totals()
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, and which."""
+    return decontamination.leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
