@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import decontamination, language, near_copies, packing, quality, toxicity
+from udara.llm import decontamination, language, near_copies, neighbours, packing, quality, toxicity
 from udara.llm.samples import remainder
 from udara.llm.token_counts import TokenTotals
 from udara.llm.tokens import byte_bpe
@@ -62,3 +62,8 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, and which."""
     return decontamination.leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, and how alike they are."""
+    return neighbours.edited_fingerprints(read(spark, tables_dir, "documents"))
