@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import decontamination, language, near_copies, neighbours, packing, quality, toxicity
+from udara.llm import decontamination, language, licences, near_copies, neighbours, packing, quality, toxicity, warc
 from udara.llm.samples import remainder
 from udara.llm.token_counts import TokenTotals
 from udara.llm.tokens import byte_bpe
-from udara.session import scratch_dir
+from udara.session import materialize, scratch_dir
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,24 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, and how alike they are."""
     return neighbours.edited_fingerprints(read(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, with the licence family of each."""
+    documents = read(spark, tables_dir, "documents")
+    return licences.scan(documents, *licences.fit(documents))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back by their merged index.
+
+    The pages carry no capture time, so each is taken as captured as many
+    seconds after the start of 2024 as its id says.
+    """
+    captured = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id"))
+    folder = scratch_dir(spark, "archives")
+    runs = warc.write(read(spark, tables_dir, "pages").withColumn("captured", captured), folder)
+    index = warc.merge_index(spark.read.schema(warc.INDEX).parquet(runs))
+    index.write.parquet(f"{folder}/captures")
+    records = materialize(warc.read(spark.read.schema(warc.INDEX).parquet(f"{folder}/captures"), folder))
+    return warc.resolved(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
