@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ REGISTERS = 256
 BASE = 1.001
 #: Registers of each band. At a similarity of 0.75 two sketches miss each other in all bands about 3 times in 10,000.
 BANDS = np.sort(np.random.default_rng(3).permuted(np.tile(np.arange(REGISTERS), (96, 1)), axis=1)[:, :8], axis=1)
-#: How much likelier than the asked similarity the best estimate must be to drop a pair unseen: five deviations.
-HOPELESS = 12.5
+#: How much likelier than the asked similarity the best estimate must be to drop a pair unseen: four deviations.
+HOPELESS = 8.0
 #: Most ids that are sent to all executors to pick texts; with more, the texts are shuffled.
 MOST_SENT = 200_000
+#: Documents to a block where all of a group are compared; a task holds two blocks.
+BLOCK = 500
 
 
 def shingle_sets(part: TextSlice) -> list[np.ndarray]:
@@ -91,7 +94,7 @@ def similarity_odds(left: np.ndarray, right: np.ndarray, left_size: np.ndarray,
     above, below = (left > right).sum(1), (left < right).sum(1)
     u = left_size / (left_size + right_size)
     most = np.minimum(u / (1 - u), (1 - u) / u)
-    levels = np.linspace(0, 1, 101)[None, :] * most[:, None]
+    levels = np.linspace(0, 1, 26)[None, :] * most[:, None]
     levels = np.hstack([levels, np.minimum(asked, most)[:, None]])
 
     def chance(x: np.ndarray) -> np.ndarray:
@@ -166,14 +169,59 @@ def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
             union = np.array([len(x) + len(y) for x, y in zip(*sets)], np.int64) - shared
             yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
     return pairs.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the wanted ids."""
+    wanted = F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
+
+
+def links_between(placed: DataFrame, documents: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between documents of different components, from (``band``, ``doc_id``, ``component``).
+
+    Documents that bands connect form a group, and all of a group are compared
+    block by block within tasks. Only links leave a task, and of those only
+    the ones that join something new there.
+    """
+    least = placed.groupBy("band").agg(F.min("doc_id").alias("b"))
+    groups = components(placed.join(least, "band").select(F.col("doc_id").alias("a"), "b")).withColumnsRenamed(
+        {"id": "doc_id", "component": "group"})
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = placed.select("doc_id", "component").distinct().join(groups, "doc_id").join(blocks, "group")
+    members = (members.join(sketches, "doc_id").join(_texts(documents, groups.select("doc_id")).dropDuplicates(["doc_id"]), "doc_id")
+               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id", ignore_index=True)
+        own = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS)
+        sets = [s for part in text_slices(pa.array(rows["text"], pa.large_string())) for s in shingle_sets(part)]
+        sizes, parts = rows["n_shingles"].to_numpy(np.float64), rows["component"].to_numpy().copy()
+        block, crossing, links = rows["block"].to_numpy(), rows["low"].iloc[0] != rows["high"].iloc[0], []
+        for n in range(1, len(rows)):
+            near = (own[:n] == own[n]).mean(1)
+            others = np.flatnonzero((parts[:n] != parts[n]) & (near > percent / 100 - 0.25) & ((block[:n] != block[n]) | (not crossing)))
+            if len(others):
+                odds = similarity_odds(own[others], own[[n]], sizes[others], np.full(len(others), sizes[n]), percent / 100)
+                others = others[odds <= HOPELESS]
+            for m in others[np.argsort(-near[others], kind="stable")]:
+                if parts[m] != parts[n]:
+                    shared = len(np.intersect1d(sets[m], sets[n], assume_unique=True))
+                    if 100 * shared >= percent * (len(sets[m]) + len(sets[n]) - shared):
+                        links.append((rows["doc_id"][n], rows["doc_id"][m]))
+                        parts[parts == parts[m]] = parts[n]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return (members.select("group", "low", "high", "block", "doc_id", "component", "n_shingles", "registers", "text")
+            .groupBy("group", "low", "high").applyInPandas(run, "a bigint, b bigint"))
+
+
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``, ``kept``) of every document.
 
@@ -185,8 +233,8 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets are one candidate. In each band, all are first
     compared with the smallest id there. What this leaves in separate
-    components of one band is then compared pair by pair, so neither a large
-    group of copies nor a common passage makes all pairs of its documents.
+    components of one band is then compared in blocks, so neither a large
+    group of copies nor a common passage makes a table of all its pairs.
     """
     sketches = materialize(sketch(documents))
     classes = (sketches.where(F.col("set_key").isNotNull()).groupBy("set_key")
@@ -211,10 +259,7 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     split = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least != most").select("band"))
     placed = materialize(placed.join(split, "band"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = (placed.join(others, "band").where("component > other").select(F.col("doc_id").alias("a"), "b").distinct()
-            .join(pairs.union(pairs.select("b", "a")), ["a", "b"], "left_anti"))
-    more = confirmed(promising(materialize(rest), firsts, percent / 100), documents, percent)
+    more = links_between(placed, documents, firsts, percent)
 
     groups = components(links.union(more))
     found = members.join(groups, members["first"] == groups["id"], "left")
