@@ -93,7 +93,7 @@ def fit(documents: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     table = np.zeros(((len(SIZES) << BITS) + 1, len(languages)))
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] = counts["times"]
     blocks = table[:-1].reshape(len(SIZES), 1 << BITS, len(languages)) + smoothing
-    chances = np.log(blocks / blocks.sum(1, keepdims=True)).reshape(-1, len(languages))
+    chances = np.log(blocks / blocks.sum(1, keepdims=True)).reshape(len(SIZES) << BITS, len(languages))
     return LanguageModel(languages, chances.astype(np.float32), np.log(table[-1] / max(1, table[-1].sum())))
 
 
