@@ -60,8 +60,9 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     return np.log((table[-1] + 1) / (table[:-1] + 1)).astype(np.float32) + 0.01
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the weighted passages, a row for each word bucket.
+def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, dimensions: int = DIMENSIONS,
+                 rounds: int = 2) -> np.ndarray:
+    """Leading right singular vectors of the weighted passages, a row for each of the ``used`` word buckets (sorted).
 
     Spark multiplies the passages with a few random vectors and back; the
     driver only holds and orthogonalises that thin product.
@@ -74,7 +75,8 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
                     words, bounds = word_hashes(part, LETTERS)
                     for a, b in zip(bounds[:-1], bounds[1:]):
                         ids, times = np.unique(_buckets(words[a:b]), return_counts=True)
-                        row = times * weights[ids] / max(1e-9, float(np.linalg.norm(times * weights[ids])))
+                        row, ids = times * weights[ids], np.searchsorted(used, ids)
+                        row /= max(1e-9, float(np.linalg.norm(row)))
                         product[ids] += np.outer(row, row @ vectors[ids])
             rows, columns = np.nonzero(product)
             yield pa.record_batch({"bucket": pa.array(rows), "place": pa.array(columns),
@@ -86,11 +88,11 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
         product[sums["bucket"], sums["place"]] = sums["value"]
         return product
 
-    vectors = np.random.default_rng(1).normal(size=(1 << BITS, dimensions))
+    vectors = np.random.default_rng(1).normal(size=(len(used), min(dimensions, len(used))))
     for _ in range(rounds):
         vectors = np.linalg.qr(gram(vectors))[0]
     strengths, turns = np.linalg.eigh(vectors.T @ gram(vectors))
-    return (vectors @ turns[:, strengths > 1e-6 * max(strengths.max(), 1e-9)]).astype(np.float32)
+    return (vectors @ turns[:, strengths > 1e-6 * max(strengths.max(initial=0), 1e-9)]).astype(np.float32)
 
 
 def common_in_order(left: list[int], right: list[int]) -> int:
@@ -152,20 +154,24 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights, found = word_weights(documents), []
     for k in range(runs):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(runs)) == k)
-        found.append(_search(documents, _passages(own, weights), latent_space(own, weights), weights, schema))
-    result = found[0]
-    for more in found[1:]:
+        passages = _passages(own, weights)
+        used = np.unique(_buckets(np.array([w for p in passages for w in p.words], np.uint64)))
+        if len(used):
+            found.append(_search(documents, passages, used, latent_space(own, weights, used), weights, schema))
+    result = documents.sparkSession.createDataFrame([], schema)
+    for more in found:
         result = result.union(more)
     return result
 
 
-def _search(documents: DataFrame, passages: list[Passage], space: np.ndarray, weights: np.ndarray,
+def _search(documents: DataFrame, passages: list[Passage], used: np.ndarray, space: np.ndarray, weights: np.ndarray,
             schema: str) -> DataFrame:
     """Leaks of some passages, compared with every window of every document."""
-    table = (weights[:, None] * space).astype(np.float32)
-    longest = max([len(p.words) for p in passages], default=0)
-    targets = np.stack([table[_buckets(np.array(p.words, np.uint64))].sum(0) for p in passages]
-                       or [np.zeros(table.shape[1], np.float32)])
+    table = np.vstack([np.zeros((1, space.shape[1])), weights[used, None] * space]).astype(np.float32)
+    places = np.zeros(1 << BITS, np.int32)  # words of no passage have row 0
+    places[used] = np.arange(1, len(used) + 1)
+    longest = max(len(p.words) for p in passages)
+    targets = np.stack([table[places[_buckets(np.array(p.words, np.uint64))]].sum(0) for p in passages])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +181,12 @@ def _search(documents: DataFrame, passages: list[Passage], space: np.ndarray, we
                 words, bounds = word_hashes(part, LETTERS)
                 counts = -(-np.diff(bounds) // STRIDE)
                 firsts = np.concatenate([[0], np.cumsum(counts)])
-                if not firsts[-1] or not passages:
+                if not firsts[-1]:
                     continue
                 # Blocks of STRIDE words, the last of each text cut short; two neighbours make a window.
                 starts = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
                 starts = starts * STRIDE + np.repeat(bounds[:-1], counts)
-                windows = np.add.reduceat(np.take(table, _buckets(words), axis=0), starts, axis=0)
+                windows = np.add.reduceat(np.take(table, places[_buckets(words)], axis=0), starts, axis=0)
                 within = np.repeat(np.arange(len(counts)), counts)
                 windows[:-1][within[1:] == within[:-1]] += windows[1:][within[1:] == within[:-1]]
                 windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)

@@ -81,7 +81,7 @@ def train(texts: list[str], labels: np.ndarray, shares: dict[int, int], width: i
         for k in range(len(part.starts) - 1):
             ids = [f[s[k]:max(s[k], s[k + 1] - short)].astype(np.int64) + n * size
                    for n, (f, s, short) in enumerate(features)]
-            ids, times = np.unique(np.concatenate(ids), return_counts=True)
+            ids, times = np.unique(np.concatenate(ids).astype(np.int32), return_counts=True)
             documents.append((ids, (times / max(1, times.sum())).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (kinds * size, width)).astype(np.float32)
