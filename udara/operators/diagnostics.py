@@ -285,9 +285,9 @@ def acf(readings: DataFrame, pollutant: str = "pm25", lags: int = 72) -> DataFra
     d = d.withColumn("_d", F.col("x") - F.col("_m"))
     d = d.withColumns({f"_l{k}": F.lag("_d", k).over(order) for k in range(1, lags + 1)})
     sums = d.groupBy("region_id").agg(
-        F.first("_n").alias("n"), F.sum(F.col("_d") * F.col("_d")).alias("_s0"),
+        F.first("_n").alias("n"), (F.min("x") < F.max("x")).alias("_varies"), F.sum(F.col("_d") * F.col("_d")).alias("_s0"),
         *[F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, lags + 1)])
-    sums = sums.where((F.col("n") >= 2) & (F.col("_s0") > 0))
+    sums = sums.where((F.col("n") >= 2) & F.col("_varies") & (F.col("_s0") > 0))
     rows = F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("_sk")) for k in range(lags + 1)]))
     long = sums.select("region_id", "n", "_s0", rows.alias("_x")).select("region_id", "n", "_s0", "_x.*")
     long = long.where(F.col("lag") < F.col("n")).withColumn("acf", F.col("_sk") / F.col("_s0"))

@@ -62,7 +62,7 @@ MIN_LOGS = 10
 
 
 def _row_mean(cols: list[Column]) -> Column:
-    arr = F.filter(F.array(*cols), lambda x: x.isNotNull())
+    arr = F.filter(F.array(*cols), lambda x: x.isNotNull() & ~F.isnan(x))
     return F.when(F.size(arr) > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / F.size(arr))
 
 
@@ -72,7 +72,7 @@ def live_accuracy(validations: DataFrame, readings: DataFrame, as_of=None) -> Da
     logs = validations.where((F.col("validated_at") >= a - F.expr("INTERVAL 24 HOURS")) & (F.col("validated_at") <= a))
     cur = readings_at(readings, logs).select("region_id", "ts", *POLLUTANTS)
     j = logs.join(cur, ["region_id", "ts"])
-    agg = j.agg(F.count(F.lit(1)).alias("n_logs"), *[F.avg(e).alias(f"mae_{p}") for p, e in zip(POLLUTANTS, ERRS)],
+    agg = j.agg(F.count(F.lit(1)).alias("n_logs"), *[F.avg(F.when(~F.isnan(e), F.col(e))).alias(f"mae_{p}") for p, e in zip(POLLUTANTS, ERRS)],
                 F.avg(_row_mean([F.col(e) for e in ERRS])).alias("pooled_mae"),
                 F.avg(_row_mean([F.col(p) for p in POLLUTANTS])).alias("pooled_actual"))
     enough = F.col("n_logs") >= MIN_LOGS

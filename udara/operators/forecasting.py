@@ -47,7 +47,7 @@ def indicator_indices(df: DataFrame, regions_idx: DataFrame) -> DataFrame:
         "month_idx": ((F.col("month") + 10) % 12).cast("double"),
     })
     unknown = regions_idx.select(F.max("region_idx")).scalar()
-    return (d.join(F.broadcast(regions_idx), "region_id", "left")
+    return (d.join(regions_idx, "region_id", "left")
             .withColumn("region_idx", F.coalesce(F.col("region_idx"), unknown)))
 
 

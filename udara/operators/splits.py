@@ -18,7 +18,7 @@ def with_global_position(df: DataFrame) -> DataFrame:
     offsets = counts.select("region_id", (F.sum("_c").over(Window.orderBy("region_id")) - F.col("_c")).alias("_off"),
                             F.sum("_c").over(Window.partitionBy()).alias("_total"))
     within = Window.partitionBy("region_id").orderBy("ts")
-    return (df.join(F.broadcast(offsets), "region_id")
+    return (df.join(offsets, "region_id")
             .withColumn("position", (F.col("_off") + F.row_number().over(within) - 1).cast("bigint"))
             .drop("_off"))
 

@@ -16,7 +16,7 @@ from udara import POLLUTANTS
 BODY_SCHEMA = T.StructType([
     T.StructField("list", T.ArrayType(T.StructType([
         T.StructField("dt", T.LongType()),
-        T.StructField("components", T.MapType(T.StringType(), T.DoubleType())),
+        T.StructField("components", T.MapType(T.StringType(), T.StringType())),
     ]))),
 ])
 
@@ -31,11 +31,11 @@ def parsed(payloads: DataFrame) -> DataFrame:
 
 
 def component_values(components: Column) -> dict[str, Column]:
-    """Six pollutant values from a components map: absent key 0, JSON null stays null."""
+    """Six pollutant values from a components map: absent key 0, JSON null stays null, as does what is no number."""
     out = {}
     for p, key in COMPONENT_KEYS.items():
         present = F.coalesce(F.map_contains_key(components, F.lit(key)), F.lit(False))
-        out[p] = F.when(present, components.getItem(key)).otherwise(F.lit(0.0))
+        out[p] = F.when(present, components.getItem(key).try_cast("double")).otherwise(F.lit(0.0))
     return out
 
 
@@ -79,7 +79,7 @@ def quarantine(payloads: DataFrame) -> DataFrame:
     lst = F.get_json_object(F.col("body"), "$.list")
     has_components = F.exists(F.coalesce(F.col("_body.list"), F.array()), lambda x: x["components"].isNotNull())
     reason = (F.when(F.col("status_code") != 200, "http_error")
-              .when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), "no_body")
+              .when(F.col("body").isNull() | ~F.col("body").rlike(r"\S"), "no_body")
               .when(~F.col("_is_object"), "bad_json")
               .when(F.coalesce(F.json_array_length(lst), F.lit(0)) == 0, "empty_list")
               .when(~has_components, "no_components"))

@@ -23,14 +23,16 @@ class Store:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _generations(self, name: str) -> list[int]:
+    def _generations(self, name: str, committed: bool = True) -> list[int]:
+        """Numbers of the table's generations, with ``committed`` only of complete ones."""
         base = self._path(f"{self.root}/{name}")
         if not self._fs.exists(base):
             return []
         gens = []
         for st in self._fs.listStatus(base):
             n = st.getPath().getName()
-            if n.startswith("gen=") and self._fs.exists(self._path(f"{st.getPath().toString()}/_SUCCESS")):
+            if n.startswith("gen=") and not (
+                    committed and not self._fs.exists(self._path(f"{st.getPath().toString()}/_SUCCESS"))):
                 gens.append(int(n[4:]))
         return sorted(gens)
 
@@ -51,8 +53,11 @@ class Store:
         return self.spark.read.parquet(path)
 
     def rewrite(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next generation of ``name``; it replaces the previous one when complete."""
-        gens = self._generations(name)
+        """Write ``df`` as the next generation of ``name``; it replaces the previous one when complete.
+
+        A number that a stopped rewrite has begun isn't used again.
+        """
+        gens = self._generations(name, committed=False)
         path = self._gen_path(name, (gens[-1] + 1) if gens else 1)
         df.write.mode("errorifexists").parquet(path)
         return path

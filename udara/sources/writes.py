@@ -40,7 +40,8 @@ def backfill_index(store: Store) -> int:
     """Append rolling scores for reading hours without a stored score; a repeat appends nothing."""
     hist = store.read("index_history")
     new = index.unscored_hours(index.rolling_index(store.read("readings")), hist)
-    new = new.withColumn("index_id", F.lit(None).cast("bigint")).select(*hist.columns)
+    top = hist.select(F.coalesce(F.max("index_id"), F.lit(0))).first()[0]
+    new = new.withColumn("index_id", F.monotonically_increasing_id() + top + 1).select(*hist.columns)
     spark = new.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         from udara.session import scratch_dir

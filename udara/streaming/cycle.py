@@ -80,9 +80,10 @@ def score_hour(store: Store, hour) -> DataFrame:
 
 
 def persistence_predictions(readings: DataFrame, hour) -> DataFrame:
-    """Each region's last value in the past four days repeated for 24 hours: the no-model forecast."""
+    """Each pollutant's last valid value of a region in the past four days, for 24 hours; 0 if there is none."""
     recent = readings.where((F.col("ts") <= hour) & (F.col("ts") >= hour - F.expr("INTERVAL 96 HOURS")))
-    last = recent.groupBy("region_id").agg(*[F.max_by(F.col(p), F.col("ts")).alias(p) for p in POLLUTANTS])
+    valid = {p: F.col(p).isNotNull() & ~F.isnan(p) & (F.col(p) >= 0) for p in POLLUTANTS}
+    last = recent.groupBy("region_id").agg(*[F.max_by(F.col(p), F.when(valid[p], F.col("ts"))).alias(p) for p in POLLUTANTS])
     steps = last.select("*", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("h"))
     return steps.select("region_id", (hour + F.make_interval(hours=F.col("h"))).alias("target_ts"),
                         *[F.greatest(F.coalesce(F.col(p), F.lit(0.0)), F.lit(0.0)).alias(p) for p in POLLUTANTS])
