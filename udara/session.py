@@ -87,12 +87,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Cut lineage with a reliable checkpoint in the cluster's shared checkpoint folder.
+    """Write a frame to the cluster's shared folder and read it back, which cuts its lineage.
 
     Used where one derived frame feeds several passes (the two passes of an
-    exact quantile and the capping that follows), so it is computed once.
+    exact quantile and the capping that follows). The frame is computed once;
+    an eager checkpoint would compute its last stage twice, to count and to write.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_dir(spark, "lineage"))
-    return df.checkpoint()
+    path = f"{scratch_dir(df.sparkSession, 'rows')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
