@@ -250,8 +250,8 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     shared = (bands(firsts).groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least != most").select("band", "least"))
     met = materialize(bands(firsts).join(shared, "band"))
-    pairs = materialize(met.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct())
-    links = materialize(confirmed(promising(pairs, firsts, percent / 100), documents, percent))
+    pairs = met.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
+    links = materialize(confirmed(materialize(promising(pairs, firsts, percent / 100)), documents, percent))
 
     groups = components(links)
     placed = met.join(groups, met["doc_id"] == groups["id"], "left").select(
