@@ -1,8 +1,10 @@
 """Forecast models: held-out skill against persistence, complete bundles, publishing and comparison."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from udara import POLLUTANTS
 from udara.operators import forecasting
 from udara.plans import models
 
@@ -50,3 +52,13 @@ def test_compare_models_beats_mean(spark, sf0001):
     out = models.compare_models(spark, sf0001).toPandas()
     assert sorted(out.model) == ["boosted_trees", "kernel_regression", "random_forest"]
     assert sorted(out["rank"]) == [1, 2, 3]
+
+
+def test_a_bundle_loads_all_its_models_or_none(spark, tmp_path):
+    path = str(tmp_path / "bundle")
+    regions_idx = spark.createDataFrame([(1, 0.0)], "region_id bigint, region_idx double")
+    forecasting.save_bundle({p: PipelineModel([]) for p in POLLUTANTS}, ["pm25"], regions_idx, path)
+    assert set(forecasting.load_bundle(spark, path)[0]) == set(POLLUTANTS)
+    (tmp_path / "bundle" / "co").rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="co"):
+        forecasting.load_bundle(spark, path)

@@ -10,7 +10,6 @@ are returned as exp(y)-1, raised to at least zero.
 from __future__ import annotations
 
 import json
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -162,8 +161,7 @@ def load_bundle(spark, path: str, expected_names: list[str] | None = None):
     manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
     if expected_names is not None and manifest["features"] != expected_names:
         raise ValueError("feature names differ from the trained model's manifest")
-    models = {p: PipelineModel.load(f"{path}/{p}") for p in manifest["pollutants"] if os.path.exists(f"{path}/{p}")
-              or "://" in path}
+    models = {p: PipelineModel.load(f"{path}/{p}") for p in manifest["pollutants"]}
     regions_idx = spark.read.parquet(f"{path}/region_index")
     return models, regions_idx, manifest
 
