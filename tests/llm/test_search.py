@@ -22,6 +22,14 @@ def test_verbatim_and_paraphrased_passages_are_found(spark):
     assert decontamination.leaks(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_passages_of_any_length_are_found_for_a_large_benchmark(spark):
+    items = [prose(5000 + n, (7, 12, 30, 90, 400)[n % 5]) for n in range(3000)]
+    texts = [f"{prose(n, 150)} {items[n]} {prose(100 + n, 150)}" for n in range(50)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(table(spark, texts), benchmark).where("overlap = 1").collect()}
+    assert {(n, n) for n in range(50)} - found == set()
+
+
 def test_common_subsequence_length():
     assert decontamination.common_in_order([1, 2, 3, 4, 2], [9, 2, 3, 2, 4]) == 3
     assert decontamination.common_in_order([1], []) == 0

@@ -1,11 +1,11 @@
-"""Benchmark passages inside documents, found in a latent semantic space.
-
-Word weights (inverse document frequency) come from all documents. A
-randomised singular value decomposition of the benchmark's weighted passages
-gives a space of a few dimensions. Every document is cut into overlapping
-windows; those that point the same way as a benchmark passage there are
-candidates. The longest common subsequence of words then decides, and for a
-looser match (a paraphrase) the answer must be there too.
+"""Benchmark passages inside documents, found by their rarest words.
+
+Word weights (inverse document frequency) come from all documents. A match may
+lack a fixed share of a passage's words, so of a few more of its rarest words
+than that some must be there, close together. Wherever they are, the longest
+common subsequence of words decides, and for a looser match (a paraphrase) the
+answer must be there too. This misses no match, whatever the length of the
+passage and the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 from udara.llm.textarrays import LETTERS, text_slices, word_hashes
 
 BITS = 15
-DIMENSIONS = 64
-#: Words between the starts of windows; a window is twice as long.
-STRIDE = 16
-#: Least cosine of a candidate. All benchmark passages of over ten words found by brute force had over 0.9.
-CLOSE = 0.8
 #: Shares of a passage's words found in order: for a match, and for a paraphrase that also holds the answer.
 SAME, ALIKE, ANSWERED = 0.8, 0.65, 0.8
 #: Passages without an answer of their own are asked for this many of their rarest words.
 KEY_WORDS = 6
 #: Benchmark passages searched for in one run over the documents; larger benchmarks take several runs.
 PASSAGES_AT_ONCE = 20_000
+#: A match lies within this many times the passage's length.
+SPAN = 2
+#: Rare words of passages in texts compared at once, which bounds memory.
+HITS_AT_ONCE = 1 << 20
 
 
 def _buckets(words: np.ndarray) -> np.ndarray:
@@ -60,41 +59,6 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     return np.log((table[-1] + 1) / (table[:-1] + 1)).astype(np.float32) + 0.01
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, used: np.ndarray, dimensions: int = DIMENSIONS,
-                 rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the weighted passages, a row for each of the ``used`` word buckets (sorted).
-
-    Spark multiplies the passages with a few random vectors and back; the
-    driver only holds and orthogonalises that thin product.
-    """
-    def gram(vectors: np.ndarray) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            product = np.zeros(vectors.shape)
-            for batch in batches:
-                for part in text_slices(batch["text"]):
-                    words, bounds = word_hashes(part, LETTERS)
-                    for a, b in zip(bounds[:-1], bounds[1:]):
-                        ids, times = np.unique(_buckets(words[a:b]), return_counts=True)
-                        row, ids = times * weights[ids], np.searchsorted(used, ids)
-                        row /= max(1e-9, float(np.linalg.norm(row)))
-                        product[ids] += np.outer(row, row @ vectors[ids])
-            rows, columns = np.nonzero(product)
-            yield pa.record_batch({"bucket": pa.array(rows), "place": pa.array(columns),
-                                   "value": pa.array(product[rows, columns])})
-
-        sums = (passages.select("text").mapInArrow(run, "bucket bigint, place bigint, value double")
-                .groupBy("bucket", "place").agg(F.sum("value").alias("value")).toPandas())
-        product = np.zeros(vectors.shape)
-        product[sums["bucket"], sums["place"]] = sums["value"]
-        return product
-
-    vectors = np.random.default_rng(1).normal(size=(len(used), min(dimensions, len(used))))
-    for _ in range(rounds):
-        vectors = np.linalg.qr(gram(vectors))[0]
-    strengths, turns = np.linalg.eigh(vectors.T @ gram(vectors))
-    return (vectors @ turns[:, strengths > 1e-6 * max(strengths.max(initial=0), 1e-9)]).astype(np.float32)
-
-
 def common_in_order(left: list[int], right: list[int]) -> int:
     """Length of the longest common subsequence, a bit of one number for each word of ``left``."""
     places: dict[int, int] = {}
@@ -155,49 +119,79 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(runs):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(runs)) == k)
         passages = _passages(own, weights)
-        used = np.unique(_buckets(np.array([w for p in passages for w in p.words], np.uint64)))
-        if len(used):
-            found.append(_search(documents, passages, used, latent_space(own, weights, used), weights, schema))
+        if passages:
+            found.append(_search(documents, passages, weights, schema))
     result = documents.sparkSession.createDataFrame([], schema)
     for more in found:
         result = result.union(more)
     return result
 
 
-def _search(documents: DataFrame, passages: list[Passage], used: np.ndarray, space: np.ndarray, weights: np.ndarray,
-            schema: str) -> DataFrame:
-    """Leaks of some passages, compared with every window of every document."""
-    table = np.vstack([np.zeros((1, space.shape[1])), weights[used, None] * space]).astype(np.float32)
-    places = np.zeros(1 << BITS, np.int32)  # words of no passage have row 0
-    places[used] = np.arange(1, len(used) + 1)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, one range after the other."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class RareWords:
+    """The rarest words of each passage, of which any match holds at least ``needed`` within ``spans`` words."""
+
+    def __init__(self, passages: list[Passage], weights: np.ndarray) -> None:
+        lengths = np.array([len(p.words) for p in passages])
+        least = np.ceil(ALIKE * lengths - 1e-9).astype(np.int64)
+        self.needed, self.spans = np.minimum(least, 1 + lengths // 8), SPAN * lengths
+        chosen = []
+        for passage, count in zip(passages, lengths - least + self.needed):
+            words, times = np.unique(np.array(passage.words, np.uint64), return_counts=True)
+            order = np.argsort(-weights[_buckets(words)], kind="stable")
+            chosen.append(words[order[:np.searchsorted(np.cumsum(times[order]), count) + 1]])
+        self.limits = np.concatenate([[0], np.cumsum([len(c) for c in chosen])])
+        self.words, self.entries = np.unique(np.concatenate(chosen), return_inverse=True)
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self.words >> np.uint64(44)] = True
+
+    def near(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(passage, text, first and last word) of all places where enough rare words of a passage are close together."""
+        at = np.flatnonzero(self.known[words >> np.uint64(44)])
+        ids = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+        same = self.words[ids] == words[at]
+        at, ids = at[same], ids[same]
+        at, times = at[np.argsort(ids, kind="stable")], np.bincount(ids, minlength=len(self.words))
+        begins = np.cumsum(times) - times
+        hits = np.add.reduceat(times[self.entries], self.limits[:-1])
+        passages = np.flatnonzero(hits >= self.needed)
+        texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        gap = int(self.spans.max())  # keeps texts and passages apart
+        width = len(words) + (len(bounds) + 1) * gap
+        for some in np.split(passages, np.flatnonzero(np.diff(np.cumsum(hits[passages]) // HITS_AT_ONCE)) + 1):
+            counts = np.diff(self.limits)[some]
+            own = self.entries[_ranges(self.limits[some], counts)]
+            places = at[_ranges(begins[own], times[own])]
+            owners = np.repeat(np.repeat(some, counts), times[own])
+            keys = owners * width + texts[places] * gap + places
+            order = np.argsort(keys)
+            keys, owners, places = keys[order], owners[order], places[order]
+            ends = np.arange(len(keys)) + self.needed[owners] - 1
+            close = np.flatnonzero(ends < len(keys))
+            close = close[keys[ends[close]] - keys[close] < self.spans[owners[close]]]
+            owners, places = owners[close], places[close]
+            new = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(texts[places], prepend=-1) != 0))
+            last = np.append(new[1:], len(places))[:len(new)] - 1
+            yield from zip(owners[new].tolist(), texts[places[new]].tolist(), places[new].tolist(), places[last].tolist())
+
+
+def _search(documents: DataFrame, passages: list[Passage], weights: np.ndarray, schema: str) -> DataFrame:
+    """Leaks of some passages, searched for in all documents."""
+    rare = RareWords(passages, weights)
     longest = max(len(p.words) for p in passages)
-    targets = np.stack([table[places[_buckets(np.array(p.words, np.uint64))]].sum(0) for p in passages])
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, items, shares = [], [], []
             for part in text_slices(batch["text"]):
                 words, bounds = word_hashes(part, LETTERS)
-                counts = -(-np.diff(bounds) // STRIDE)
-                firsts = np.concatenate([[0], np.cumsum(counts)])
-                if not firsts[-1]:
-                    continue
-                # Blocks of STRIDE words, the last of each text cut short; two neighbours make a window.
-                starts = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
-                starts = starts * STRIDE + np.repeat(bounds[:-1], counts)
-                windows = np.add.reduceat(np.take(table, places[_buckets(words)], axis=0), starts, axis=0)
-                within = np.repeat(np.arange(len(counts)), counts)
-                windows[:-1][within[1:] == within[:-1]] += windows[1:][within[1:] == within[:-1]]
-                windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-                done: dict[tuple[int, int], float] = {}
-                for window, item in zip(*np.nonzero(windows @ targets.T >= CLOSE)):
-                    pair = int(within[window]), int(item)
-                    if done.get(pair, 0) < 1:
-                        a, b = bounds[pair[0]], bounds[pair[0] + 1]
-                        near = words[max(a, starts[window] - longest):min(b, starts[window] + 2 * STRIDE + longest)]
-                        done[pair] = max(done.get(pair, 0), passages[item].overlap(near.tolist()))
-                for (row, item), share in done.items():
+                for item, row, first, last in rare.near(words, bounds):
+                    near = words[max(bounds[row], first - longest):min(bounds[row + 1], last + 32 + longest)]
+                    share = passages[item].overlap(near.tolist())
                     if share:
                         rows.append(part.row + row)
                         items.append(passages[item].item_id)
