@@ -30,6 +30,17 @@ def test_passages_of_any_length_are_found_for_a_large_benchmark(spark):
     assert {(n, n) for n in range(50)} - found == set()
 
 
+def test_scattered_words_are_no_match_beside_a_long_passage(spark):
+    question = [f"asked{n}" for n in range(15)]
+    filler = [f"plain{n}" for n in range(700)]
+    scattered = filler[:100] + question[:10] + [w for n in range(5) for w in [*filler[100 * n + 100:100 * n + 200], question[10 + n]]]
+    texts = [" ".join(scattered), " ".join(filler[:300] + question + filler[300:])]
+    benchmark = spark.createDataFrame([(1, " ".join(question), "absent"), (2, prose(3, 2000), "absent")],
+                                      "item_id bigint, text string, answer string")
+    found = decontamination.leaks(table(spark, texts), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 1)]
+
+
 def test_common_subsequence_length():
     assert decontamination.common_in_order([1, 2, 3, 4, 2], [9, 2, 3, 2, 4]) == 3
     assert decontamination.common_in_order([1], []) == 0

@@ -10,6 +10,7 @@ passage and the size of the benchmark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,6 +74,11 @@ def common_in_order(left: list[int], right: list[int]) -> int:
     return len(left) - row.bit_count()
 
 
+def least_words(length: int) -> int:
+    """How many words of a passage any match holds."""
+    return math.ceil(ALIKE * length - 1e-9)
+
+
 @dataclass(frozen=True)
 class Passage:
     """A benchmark passage as word hashes, with the words that answer it."""
@@ -81,12 +87,34 @@ class Passage:
     words: list[int]
     answer: set[int]
 
-    def overlap(self, words: list[int]) -> float:
-        """Share of the passage found in order among ``words``; 0 unless that counts as a match or answered paraphrase."""
-        share = common_in_order(self.words, words) / len(self.words)
-        if share >= SAME or share >= ALIKE and len(self.answer & set(words)) >= ANSWERED * len(self.answer):
-            return share
-        return 0.0
+    def overlap(self, words: np.ndarray) -> float:
+        """Largest share of the passage found in order within ``SPAN`` times its length; 0 unless a match or answered paraphrase.
+
+        The answer may lie before or after that stretch, as far away as passage and answer are long.
+        """
+        length, best = len(self.words), 0.0
+        least, span, step = least_words(length), SPAN * length, max(1, length // 16)
+        places = np.flatnonzero(np.isin(words, np.array(self.words, np.uint64)))
+        firsts = places[:max(0, len(places) - least + 1)]
+        firsts = firsts[places[least - 1:] - firsts < span]
+        for start in np.unique(firsts // step * step).tolist():
+            stop = start + span + step - 1
+            inside = places[np.searchsorted(places, start):np.searchsorted(places, stop)]
+            share = common_in_order(self.words, words[inside].tolist()) / length
+            if share > best and (share >= SAME or share >= ALIKE and self._answered(words, start, stop)):
+                best = share
+                if best == 1:
+                    break
+        return best
+
+    def _answered(self, words: np.ndarray, start: int, stop: int) -> bool:
+        around = words[max(0, start - self.reach):stop + self.reach]
+        return len(self.answer.intersection(around.tolist())) >= ANSWERED * len(self.answer)
+
+    @property
+    def reach(self) -> int:
+        """How far from a match its answer may lie."""
+        return len(self.words) + len(self.answer)
 
 
 def _passages(rows: DataFrame, weights: np.ndarray) -> list[Passage]:
@@ -105,8 +133,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(``doc_id``, ``item_id``, ``overlap``): documents that hold a benchmark passage, whole or paraphrased.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``.
-    ``overlap`` is the share of the passage's words found in order. Null and
-    empty texts match nothing. Passages are compared without punctuation and
+    ``overlap`` is the share of the passage's words found in order, within a
+    stretch about ``SPAN`` times as long. Null and empty texts match nothing. Passages are compared without punctuation and
     the case of A-Z.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -137,7 +165,7 @@ class RareWords:
 
     def __init__(self, passages: list[Passage], weights: np.ndarray) -> None:
         lengths = np.array([len(p.words) for p in passages])
-        least = np.ceil(ALIKE * lengths - 1e-9).astype(np.int64)
+        least = np.array([least_words(n) for n in lengths.tolist()])
         self.needed, self.spans = np.minimum(least, 1 + lengths // 8), SPAN * lengths
         chosen = []
         for passage, count in zip(passages, lengths - least + self.needed):
@@ -182,7 +210,6 @@ class RareWords:
 def _search(documents: DataFrame, passages: list[Passage], weights: np.ndarray, schema: str) -> DataFrame:
     """Leaks of some passages, searched for in all documents."""
     rare = RareWords(passages, weights)
-    longest = max(len(p.words) for p in passages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,8 +217,8 @@ def _search(documents: DataFrame, passages: list[Passage], weights: np.ndarray,
             for part in text_slices(batch["text"]):
                 words, bounds = word_hashes(part, LETTERS)
                 for item, row, first, last in rare.near(words, bounds):
-                    near = words[max(bounds[row], first - longest):min(bounds[row + 1], last + 32 + longest)]
-                    share = passages[item].overlap(near.tolist())
+                    margin = SPAN * len(passages[item].words) + passages[item].reach
+                    share = passages[item].overlap(words[max(bounds[row], first - margin):min(bounds[row + 1], last + margin)])
                     if share:
                         rows.append(part.row + row)
                         items.append(passages[item].item_id)
