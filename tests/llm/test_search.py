@@ -69,6 +69,12 @@ def test_anchors_depend_on_the_passage_alone():
     assert fingerprints.likeness(same, same) == 1 and fingerprints.likeness(same, fingerprints.fingerprint(prose(8, 100))) < 0.1
 
 
+def test_short_texts_have_fingerprints_of_their_own():
+    texts = [prose(n, 9)[:24 + n % 15] for n in range(300)]
+    prints = {t: fingerprints.fingerprint(t) for t in texts}
+    assert "" not in prints.values() and len(set(prints.values())) == len(prints)
+
+
 def test_licence_families(spark):
     texts = [prose(n, 60) for n in range(20)]
     texts[1] += "\nLicensed under the Apache License, Version 2.0."

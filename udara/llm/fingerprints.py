@@ -19,14 +19,19 @@ UNIT, SPREAD = 64, 4
 _ROW = np.dtype([("hash", "<u4"), ("place", "<u2")])
 
 
+def _whole(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All characters as one anchor; none if there are none."""
+    total = len(points)
+    for point in points.tolist():
+        total = (total * 0x9E3779B1 + point + 1) % (1 << 32)
+    return np.zeros(min(1, len(points)), np.int64), np.full(min(1, len(points)), total, np.uint32)
+
+
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and 32-bit hashes of all anchors; a shorter text than ``LONG`` is one anchor, an empty one has none."""
+    """Positions and 32-bit hashes of all anchors; a text in which no run is one is an anchor as a whole, an empty one has none."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     if len(points) < LONG:
-        total = len(points)
-        for point in points.tolist():
-            total = (total * 0x9E3779B1 + point + 1) % (1 << 32)
-        return np.zeros(min(1, len(points)), np.int64), np.full(min(1, len(points)), total, np.uint32)
+        return _whole(points)
     hashes = (points + np.uint32(1)) * np.uint32(0x9E3779B1)
     hashes ^= hashes >> np.uint32(15)
     for size in (1, 2, 4):  # runs of 2, 4 and then SHORT characters, each from two halves
@@ -39,6 +44,8 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     last = LONG - SHORT
     least = np.minimum(least[:count], hashes[last:last + count])
     at = np.flatnonzero((hashes[:count] == least) | (hashes[last:last + count] == least))
+    if not len(at):
+        return _whole(points)
     values = hashes[at] * np.uint32(0xC2B2AE3D) + hashes[at + SHORT]
     values = (values ^ values >> np.uint32(16)) * np.uint32(0x27D4EB2F) + hashes[at + last]
     return at, (values ^ values >> np.uint32(15)) * np.uint32(0x165667B1)
