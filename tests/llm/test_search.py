@@ -83,3 +83,14 @@ def test_licence_families(spark):
     documents = table(spark, texts)
     found = licences.scan(documents, *licences.fit(documents)).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(1, 1, "Apache-2.0"), (2, 0, "MIT"), (3, 1, "GPL")}
+
+
+def test_licence_notices_unlike_all_templates(spark):
+    notices = {0: ("All rights reserved.", "all-rights-reserved"), 1: ("// SPDX-License-Identifier: MIT", "MIT"),
+               2: ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL"), 3: ("SPDX-License-Identifier: Zlib", "unknown"),
+               4: ("SPDX-License-Identifier: (MIT OR Apache-2.0)", "unknown"), 5: ("Released under the Artistic License", "unknown"),
+               6: ("Licensed under the Apache License, Version 2.0. All rights reserved.", "Apache-2.0")}
+    texts = [prose(n, 60) + (f"\n{notices[n][0]}" if n in notices else "\nShe lost her driving licence.") for n in range(20)]
+    documents = table(spark, texts)
+    found = licences.scan(documents, *licences.fit(documents)).collect()
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(n, 1, family) for n, (_, family) in notices.items()}

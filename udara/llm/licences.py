@@ -1,9 +1,10 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by comparison with templates.
 
 A logistic regression over sparse word pairs tells the licence family of each
-paragraph. What resembles a template but is too uncertain, or too far from all
-templates of its family, is reported as unknown. All steps are Spark ML and
-SQL functions.
+paragraph. SPDX identifiers and reserved rights are read as they stand. What
+resembles a template but is too uncertain, or too far from all templates of its
+family, is reported as unknown, and so is other licence wording. All steps are
+Spark ML and SQL functions.
 """
 
 from __future__ import annotations
@@ -40,7 +41,17 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
                 "Licensed under the Mozilla Public License 2.0"],
 }
-NONE, UNKNOWN = "none", "unknown"
+NONE, UNKNOWN, RESERVED = "none", "unknown", "all-rights-reserved"
+#: Identifiers of each family after ``SPDX-License-Identifier:``, the first that fits.
+SPDX = {"Apache-2.0": "apache-2", "BSD": "(0?bsd)", "CC-BY-NC": r"cc-by-nc-\d", "CC-BY-SA": r"cc-by-sa-\d", "CC-BY": r"cc-by-\d",
+        "LGPL": "lgpl-", "GPL": "gpl-", "MIT": r"mit(?![\w-])", "MPL-2.0": "mpl-2"}
+_IDENTIFIER = r"(?i)spdx-licen[cs]e-identifier:\s*\(*"
+_RESERVED = ("(?i)all rights (are )?reserved|todos los derechos reservados|tous droits réservés|alle rechte vorbehalten|"
+             "todos os direitos reservados|tutti i diritti riservati")
+#: Wording of licence notices in general, whatever the licence.
+WORDING = (f"{_IDENTIFIER}|{_RESERVED}|" r"\blicen[cs]ed (under|to you)\b|\b(released|distributed|available|published) under\b.{0,80}\blicen[cs]e\b|"
+           r"\bterms of (the|this)\b.{0,80}\blicen[cs]e\b|\bpermission is (hereby )?(granted|given)\b|\b(dedicated to|released into) the public domain\b|"
+           r"\bmay not be (copied|reproduced|distributed|redistributed)\b")
 #: Documents whose paragraphs stand for text without a licence in training.
 ORDINARY_DOCUMENTS = 300
 #: Least share of a template's word pairs in a paragraph of its family, and in any licence notice at all.
@@ -81,7 +92,7 @@ def fit(documents: DataFrame) -> tuple[PipelineModel, float]:
 
     Examples are the templates, whole and with one or two words missing, and
     the paragraphs of a bounded sample of documents (``ORDINARY_DOCUMENTS``,
-    by hash) that hold less than half of every template. A fifth is kept to
+    by hash) that hold less than half of every template and no licence wording. A fifth is kept to
     calibrate that probability.
     """
     spark = documents.sparkSession
@@ -91,7 +102,8 @@ def fit(documents: DataFrame) -> tuple[PipelineModel, float]:
         F.array(F.lit(0), F.lit(1)), lambda more: F.concat_ws(" ", F.filter(words, lambda w, k: (k < i) | (k > i + more)))))
     notices = known.select("family", F.explode(F.array_union(F.array("content"), F.flatten(missing))).alias("content"))
     picked = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_DOCUMENTS)
-    ordinary = paragraphs(documents.join(F.broadcast(picked), "doc_id", "left_semi")).withColumn("pairs", _pairs(F.col("content")))
+    ordinary = paragraphs(documents.join(F.broadcast(picked), "doc_id", "left_semi")).where(~F.col("content").rlike(WORDING))
+    ordinary = ordinary.withColumn("pairs", _pairs(F.col("content")))
     for _, wanted in known.select("family", "pairs").collect():
         held = F.size(F.array_intersect("pairs", F.array(*map(F.lit, wanted)))) / len(wanted)
         ordinary = ordinary.where(held < 0.5)
@@ -113,19 +125,33 @@ def fit(documents: DataFrame) -> tuple[PipelineModel, float]:
     return model, min(0.9, level or 0.5)
 
 
+def _stated(content: Column) -> Column:
+    """Family of an SPDX identifier, unknown for others and for a choice of several; null without one."""
+    family = F.when(content.rlike(_IDENTIFIER + r"[^\s()]+\)*\s+(or|and)\s"), UNKNOWN)
+    for name, start in SPDX.items():
+        family = family.when(content.rlike(_IDENTIFIER + start), name)
+    return family.when(content.rlike(_IDENTIFIER), UNKNOWN)
+
+
 def scan(documents: DataFrame, model: PipelineModel, level: float) -> DataFrame:
     """Licence notices: ``doc_id``, ``paragraph``, ``family``, ``probability``, ``similarity`` and ``content``.
 
     Every paragraph of every text is classified; those without a licence are
-    left out. Null and empty texts have none.
+    left out. Null and empty texts have none. ``probability`` and
+    ``similarity`` are those of the likeliest family of templates, and 1 for
+    SPDX identifiers and reserved rights.
     """
     known = templates(documents.sparkSession)
-    chances = vector_to_array("probability")
-    found = (model.transform(paragraphs(documents)).where("prediction != 0")
-             .withColumn("best", F.get(F.array(*map(F.lit, [NONE, *TEMPLATES])), F.col("prediction").cast("int")))
-             .withColumn("probability", F.get(chances, F.col("prediction").cast("int")))
-             .withColumn("pairs", _pairs(F.col("content"))))
-    found = found.withColumn("similarity", _nearest("pairs", known, F.col("best"))).where(F.col("similarity") >= RELATED)
+    content, count = F.col("content"), len(TEMPLATES)
+    found = (model.transform(paragraphs(documents)).withColumn("worded", content.rlike(WORDING)).where("prediction != 0 OR worded")
+             .withColumn("chances", F.slice(vector_to_array("probability"), 2, count))
+             .withColumn("probability", F.array_max("chances"))
+             .withColumn("best", F.get(F.array(*map(F.lit, TEMPLATES)), F.array_position("chances", F.col("probability")).cast("int") - 1))
+             .withColumn("pairs", _pairs(content)))
+    found = found.withColumn("similarity", _nearest("pairs", known, F.col("best"))).where((F.col("similarity") >= RELATED) | F.col("worded"))
     sure = (F.col("probability") >= level) & (F.col("similarity") >= CONFIRMED)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("family"),
-                        "probability", "similarity", "content")
+    reserved = F.when(~sure & content.rlike(_RESERVED), RESERVED)
+    found = found.withColumn("stated", F.coalesce(_stated(content), reserved))
+    literal = F.col("stated").isNotNull()
+    return found.select("doc_id", "paragraph", F.coalesce("stated", F.when(sure, F.col("best")).otherwise(UNKNOWN)).alias("family"),
+                        *[F.when(literal, 1.0).otherwise(F.col(c)).alias(c) for c in ("probability", "similarity")], "content")
