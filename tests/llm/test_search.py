@@ -94,3 +94,14 @@ def test_licence_notices_unlike_all_templates(spark):
     documents = table(spark, texts)
     found = licences.scan(documents, *licences.fit(documents)).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(n, 1, family) for n, (_, family) in notices.items()}
+
+
+def test_wrapped_licence_notices_are_reported_once(spark):
+    texts = [prose(n, 60) for n in range(20)]
+    texts[1] = ("# This program is free software: you can redistribute it and/or modify\n"
+                "# it under the terms of the GNU General Public License as published by\n# its authors.\n" + texts[1])
+    texts[2] += "\n * This library is licensed under the GNU Lesser\n * General Public License.\n\n" + texts[3]
+    texts[4] += "\nReleased under the MIT License\nLicensed under the Apache License, Version 2.0"
+    documents = table(spark, texts)
+    found = licences.scan(documents, *licences.fit(documents)).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(1, 0, "GPL"), (2, 1, "LGPL"), (4, 1, "MIT"), (4, 2, "Apache-2.0")]

@@ -9,6 +9,8 @@ Spark ML and SQL functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, NGram, RegexTokenizer
@@ -60,9 +62,34 @@ CONFIRMED, RELATED = 0.6, 0.25
 LEFT_UNKNOWN = 0.02
 
 
+def _breaks() -> list[str]:
+    """Word pairs inside which a notice may be wrapped."""
+    texts = [text for texts in TEMPLATES.values() for text in texts] + ["all rights reserved"]
+    words = [re.findall(r"[^\W_]+", text.lower()) for text in texts]
+    return sorted({f"{a} {b}" for line in words for a, b in zip(line, line[1:])})
+
+
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """(``doc_id``, ``paragraph``, ``content``): the lines of each text with their number from 0; none for null."""
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "content")).where("content != ''")
+    """(``doc_id``, ``paragraph``, ``content``): the lines of each text with their number from 0; none for null.
+
+    A line that goes on with a notice of the line before, judged by the two
+    words at the break, belongs to that one, without its comment signs.
+    """
+    lines, breaks = F.split("text", "\n"), _breaks()
+    last = F.transform("lines", lambda x: F.lower(F.regexp_extract(F.right(x, F.lit(60)), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)))
+    first = F.transform("lines", lambda x: F.lower(F.regexp_extract(F.left(x, F.lit(60)), r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1)))
+
+    def numbered(line: Column, i: Column) -> Column:
+        goes_on = (i > 0) & F.concat_ws(" ", F.get("last", i - 1), F.get("first", i)).isin(breaks)
+        return F.when(goes_on, F.concat(F.lit(" "), F.regexp_replace(line, r"^[\s/*#;%-]+", ""))).otherwise(
+            F.concat(F.lit("\n"), i.cast("string"), F.lit("\t"), line))
+
+    whole = (documents.select("doc_id", lines.alias("lines")).select("doc_id", "lines", last.alias("last"), first.alias("first"))
+             .select("doc_id", F.array_join(F.transform("lines", numbered), "").alias("text")))
+    rows = whole.select("doc_id", F.explode(F.split(F.substring("text", 2, (1 << 31) - 1), "\n")).alias("line"))
+    number = F.substring_index("line", "\t", 1)
+    return rows.select("doc_id", number.cast("int").alias("paragraph"),
+                       F.expr("substring(line, instr(line, '\t') + 1)").alias("content")).where("content != ''")
 
 
 def _pairs(content: Column) -> Column:
