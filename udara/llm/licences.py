@@ -75,17 +75,19 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     A line that goes on with a notice of the line before, judged by the two
     words at the break, belongs to that one, without its comment signs.
     """
-    lines, breaks = F.split("text", "\n"), _breaks()
-    last = F.transform("lines", lambda x: F.lower(F.regexp_extract(F.right(x, F.lit(60)), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)))
-    first = F.transform("lines", lambda x: F.lower(F.regexp_extract(F.left(x, F.lit(60)), r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1)))
-
-    def numbered(line: Column, i: Column) -> Column:
-        goes_on = (i > 0) & F.concat_ws(" ", F.get("last", i - 1), F.get("first", i)).isin(breaks)
-        return F.when(goes_on, F.concat(F.lit(" "), F.regexp_replace(line, r"^[\s/*#;%-]+", ""))).otherwise(
-            F.concat(F.lit("\n"), i.cast("string"), F.lit("\t"), line))
-
-    whole = (documents.select("doc_id", lines.alias("lines")).select("doc_id", "lines", last.alias("last"), first.alias("first"))
-             .select("doc_id", F.array_join(F.transform("lines", numbered), "").alias("text")))
+    breaks = _breaks()
+
+    def joined(lines: Column) -> Column:
+        def numbered(line: Column, i: Column) -> Column:
+            last = F.regexp_extract(F.right(F.get(lines, i - 1), F.lit(60)), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1)
+            first = F.regexp_extract(F.left(line, F.lit(60)), r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1)
+            goes_on = (i > 0) & F.lower(F.concat_ws(" ", last, first)).isin(breaks)
+            return F.when(goes_on, F.concat(F.lit(" "), F.regexp_replace(line, r"^[\s/*#;%-]+", ""))).otherwise(
+                F.concat(F.lit("\n"), i.cast("string"), F.lit("\t"), line))
+        return F.array_join(F.transform(lines, numbered), "")
+
+    # As the variable of a function the lines are split once, not again for each line.
+    whole = documents.select("doc_id", F.get(F.transform(F.array(F.split("text", "\n")), joined), F.lit(0)).alias("text"))
     rows = whole.select("doc_id", F.explode(F.split(F.substring("text", 2, (1 << 31) - 1), "\n")).alias("line"))
     number = F.substring_index("line", "\t", 1)
     return rows.select("doc_id", number.cast("int").alias("paragraph"),
