@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from udara.llm import decontamination, language, licences, near_copies, neighbours, packing, quality, toxicity, warc
+from udara.llm import (
+    decontamination,
+    language,
+    licences,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
 from udara.llm.samples import remainder
 from udara.llm.token_counts import TokenTotals
 from udara.llm.tokens import byte_bpe
@@ -88,3 +99,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index.write.parquet(f"{folder}/captures")
     records = materialize(warc.read(spark.read.schema(warc.INDEX).parquet(f"{folder}/captures"), folder))
     return warc.resolved(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as read back from the searchable token files that the whole corpus was written to."""
+    folder = scratch_dir(spark, "tokens")
+    files = token_files.write(read(spark, tables_dir, "documents"), token_files.word_bpe(spark), folder)
+    return token_files.read(files, folder)
