@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from udara.llm import (
+    alignment,
     decontamination,
     language,
     licences,
@@ -106,3 +107,8 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "tokens")
     files = token_files.write(read(spark, tables_dir, "documents"), token_files.word_bpe(spark), folder)
     return token_files.read(files, folder)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer correspond in every document."""
+    return alignment.aligned(read(spark, tables_dir, "documents"), alignment.tokenizers(spark))
