@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from udara.llm import (
     alignment,
+    collocations,
     decontamination,
     language,
     licences,
@@ -112,3 +113,8 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a sentence-piece tokenizer correspond in every document."""
     return alignment.aligned(read(spark, tables_dir, "documents"), alignment.tokenizers(spark))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
