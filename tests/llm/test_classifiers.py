@@ -1,6 +1,9 @@
 import os
+import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,11 +43,24 @@ def test_odd_rows_have_scores(spark):
         assert module.score(documents.where("false"), unlabelled).count() == 0
 
 
+def test_a_score_is_the_texts_own():
+    """Scores of texts alone, together and in other orders are the same; short and empty texts stand between the others."""
+    rng = random.Random(4)
+    texts = [prose(n, n % 9) + " rotten vile" * (n % 2) + " " + prose(n, 3) for n in range(60)] + ["", " ", "vile", "rotten vile", "a"] * 3
+    labels = np.array(["vile" in t for t in texts], np.int64)
+    shares = dict(enumerate(np.bincount(labels).tolist()))
+    model = toxicity.train(texts, labels, shares)
+    alone = {t: model.scores(pa.array([t]))[0] for t in texts}
+    for _ in range(4):
+        rng.shuffle(texts)
+        assert np.allclose(model.scores(pa.array(texts)), [alone[t] for t in texts], atol=1e-6)
+
+
 def test_text_without_letters_has_no_language(spark):
-    documents = table(spark, ["the cat and the dog", "der Hund und die Katze"])
+    documents = table(spark, ["the cat and the dog", "der Hund und die Katze"]).withColumn("_found", F.lit("kept"))
     known = documents.withColumn("lang", F.when(F.col("doc_id") == 1, "de").otherwise(F.col("lang")))
     found = {r["doc_id"]: r for r in language.identify(known, language.fit(known)).collect()}
     assert [found[i]["language"] for i in (0, 1, 900, 901, 902, 903)] == ["en", "de", "und", "und", "und", "und"]
-    assert found[900]["language_score"] == 0
+    assert found[900]["language_score"] == 0 and found[900]["_found"] == "kept"
     nothing = language.fit(documents.where("false"))
     assert {r["language"] for r in language.identify(documents, nothing).collect()} == {"und"}

@@ -114,7 +114,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         found = F.lit(None).cast("struct<language:string,score:double>")
     else:
         found = F.arrow_udf(answer, "struct<language:string,score:double>")("text")
-    return (documents.withColumn("_found", found)
-            .withColumn("language", F.when(readable, F.col("_found.language")).otherwise(UNKNOWN))
-            .withColumn("language_score", F.when(readable, F.col("_found.score")).otherwise(0.0))
-            .drop("_found"))
+    answers = "_found"
+    while answers in documents.columns:
+        answers += "_"
+    return (documents.withColumn(answers, found)
+            .withColumn("language", F.when(readable, F.col(f"{answers}.language")).otherwise(UNKNOWN))
+            .withColumn("language_score", F.when(readable, F.col(f"{answers}.score")).otherwise(0.0))
+            .drop(answers))

@@ -99,6 +99,8 @@ class ToxicityModel:
                 response = np.take(tables[0], rows, axis=0)
                 for k in range(1, width):
                     response[:-k] += np.take(tables[k], rows[k:], axis=0)
+                for k in range(1, width):  # a filter that begins there reaches into the next text
+                    response[starts[1:] - k] = -np.inf
                 peaks.append(np.maximum(np.maximum.reduceat(response, starts[:-1], axis=0) + self.offsets[width], 0))
             found.append(1 / (1 + np.exp(-(np.hstack(peaks) @ self.layer + self.intercept))))
         return np.concatenate(found)
