@@ -27,6 +27,7 @@ def test_archives_give_back_every_page(spark):
             (5, "http://a.example/?q=ü#top", "ünï"), (6, "http://b.example/x", "same")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn(
         "captured", F.timestamp_seconds(F.lit(2_000_000_000) - F.col("page_id")))
+    pages = pages.selectExpr("*", "1 AS kept", "2 AS copies", "3 AS refers_to", "4 AS payload_key")
     folder = scratch_dir(spark, "archives")
     index = warc.merge_index(spark.read.parquet(warc.write(pages, folder)))
     order = [(r["url_key"], r["captured"], r["page_id"]) for r in index.collect()]

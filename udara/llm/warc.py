@@ -67,7 +67,11 @@ def _page(field: str | None) -> int | None:
 
 
 def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages with ``refers_to``: of equal payloads of at least ``least_bytes``, all refer to the one of the largest id."""
+    """Pages with ``refers_to``: of equal payloads of at least ``least_bytes``, all refer to the one of the largest id.
+
+    Columns other than ``page_id``, ``url``, ``captured`` and ``html`` are left out.
+    """
+    pages = pages.select("page_id", "url", "captured", "html")
     pages = pages.withColumn("payload", F.coalesce(F.col("html"), F.lit("")).cast("binary"))
     pages = pages.withColumn("payload_key", F.sha1("payload"))
     repeated = (pages.where(F.octet_length("payload") >= least_bytes).groupBy("payload_key")
