@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import prose, table
 from udara.llm import packing
 from udara.llm.token_counts import TokenTotals
-from udara.llm.tokens import byte_bpe
+from udara.llm.tokens import BYTE_BPE_SPECIAL, byte_bpe
 from udara.session import scratch_dir
 
 
@@ -25,10 +25,9 @@ def test_closest_fill_is_the_best_choice():
 
 def test_pieces_give_back_every_document(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [prose(n, 5 + 37 * n) for n in range(40)] + ["Ünï　\x1c  çode\n\n<|endoftext|> don't", prose(1, 6000)]
     documents = table(spark, texts)
-    pieces = packing.packed(documents, byte_bpe(spark)).toPandas().sort_values(["sequence_id", "offset"])
+    pieces = packing.packed(documents, byte_bpe(spark, special=BYTE_BPE_SPECIAL)).toPandas().sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id")["length"].cumsum()
     assert (ends - pieces["length"] == pieces["offset"]).all() and ends.max() <= 1024
     assert pieces["length"].sum() > 0.97 * 1024 * pieces["sequence_id"].nunique()

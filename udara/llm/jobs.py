@@ -21,7 +21,7 @@ from udara.llm import (
 )
 from udara.llm.samples import remainder
 from udara.llm.token_counts import TokenTotals
-from udara.llm.tokens import byte_bpe
+from udara.llm.tokens import BYTE_BPE_SPECIAL, byte_bpe
 from udara.session import materialize, scratch_dir
 
 
@@ -62,7 +62,7 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut and packed into training sequences of 1024 tokens."""
-    return packing.packed(read(spark, tables_dir, "documents"), byte_bpe(spark))
+    return packing.packed(read(spark, tables_dir, "documents"), byte_bpe(spark, special=BYTE_BPE_SPECIAL))
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
