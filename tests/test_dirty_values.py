@@ -57,3 +57,10 @@ def test_persistence_repeats_the_last_valid_value(spark):
     table = readings(spark, [4.0, float("nan"), -9999.0, None])
     rows = persistence_predictions(table, F.lit(START + dt.timedelta(hours=3)).cast("timestamp_ntz")).collect()
     assert len(rows) == 24 and all(r[p] == 4.0 for r in rows for p in POLLUTANTS)
+
+
+def test_payloads_without_components_give_no_reading(spark):
+    items = {1: {}, 2: {"components": None}, 3: {"components": [1]}, 4: {"components": {}}}
+    rows = [(n, n, "current", START, None, None, START, 200, json.dumps({"list": [{"dt": 1704067200, **item}]})) for n, item in items.items()]
+    found = payloads.current_candidates(spark.createDataFrame(rows, schema_of("payloads"))).collect()
+    assert [(r["region_id"], r["co"]) for r in found] == [(4, 0.0)]

@@ -39,14 +39,19 @@ def component_values(components: Column) -> dict[str, Column]:
     return out
 
 
+def first_components() -> Column:
+    """Components object of a parsed payload's first list item; null where there is none, which gives no reading."""
+    return F.get(F.col("_body.list"), F.lit(0)).getField("components")
+
+
 def current_candidates(payloads: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """One reading per (region_id, requested_for) from current payloads; first fetch wins."""
     p = parsed(payloads.where((F.col("endpoint") == "current") & (F.col("status_code") == 200)))
-    p = p.where(F.col("_is_object") & (F.size(F.col("_body.list")) > 0))
+    first = first_components()
+    p = p.where(F.col("_is_object") & first.isNotNull())
     if regions is not None:
         p = p.join(regions.select("region_id"), "region_id", "left_semi")
-    first = F.element_at(F.col("_body.list"), 1)
-    vals = component_values(first.getField("components"))
+    vals = component_values(first)
     rows = p.select("region_id", F.col("requested_for").alias("ts"), "fetched_at", "payload_id",
                     *[vals[c].alias(c) for c in POLLUTANTS])
     best = rows.groupBy("region_id", "ts").agg(

@@ -25,8 +25,8 @@ def start(spark: SparkSession, source_path: str, out_dir: str, lateness_hours: i
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     raw = reader.parquet(source_path)
     p = PL.parsed(raw.where((F.col("endpoint") == "current") & (F.col("status_code") == 200)))
-    p = p.where(F.col("_is_object") & (F.size(F.col("_body.list")) > 0))
-    vals = PL.component_values(F.element_at(F.col("_body.list"), 1).getField("components"))
+    p = p.where(F.col("_is_object") & PL.first_components().isNotNull())
+    vals = PL.component_values(PL.first_components())
     rows = p.select("region_id", event_time(F.col("requested_for")).alias("ev"), "fetched_at", "payload_id",
                     *[vals[c].alias(c) for c in POLLUTANTS])
     agg = (rows.withWatermark("ev", f"{lateness_hours + 1} hours")
