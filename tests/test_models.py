@@ -1,64 +1,150 @@
-"""Forecast models: held-out skill against persistence, complete bundles, publishing and comparison."""
+"""Forecast models: fits against plain boosting over rows, held-out skill, saved bundles, the settings search and publishing."""
 
+import datetime as dt
+
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
-from udara.operators import forecasting
+from udara.operators import boosting, features, forecasting, model_rows
+from udara.operators.features import HORIZON, NUMERIC_FEATURES
 from udara.plans import models
+from udara.session import materialize, scratch_dir
+from udara.sources.store import Store
+from udara.streaming.cycle import publish_hour
 
+START = dt.datetime(2024, 3, 1)
 
-@pytest.fixture(scope="module")
-def trained(spark, sf001):
-    # On the smallest tables the position split trains on a single region, so
-    # held-out skill is transfer to unseen regions; sf0.01 has many regions.
-    return models.train_models(spark, sf001)
-
-
-def test_held_out_beats_persistence(spark, trained):
-    fitted, regions_idx, rows, _ = trained
-    scored = forecasting.predict(fitted, rows.where(F.col("split") == "test"), regions_idx, with_target=True)
-    assert scored.where(F.col("predicted") < 0).count() == 0
-    assert sorted(r.horizon for r in scored.select("horizon").distinct().collect()) == list(range(1, 25))
-    for row in forecasting.persistence_mae(scored).collect():
-        assert row.mae <= 1.1 * row.persistence_mae, row
 
-
-def test_bundle_round_trip(spark, trained):
-    fitted, regions_idx, rows, path = trained
-    loaded, idx, manifest = forecasting.load_bundle(spark, path)
-    assert set(loaded) == set(fitted) and len(manifest["features"]) > 160
-    test = rows.where(F.col("split") == "test").limit(50)
-    a = forecasting.predict(fitted, test, regions_idx, True).orderBy("region_id", "origin_ts", "pollutant", "horizon")
-    b = forecasting.predict(loaded, test, idx, True).orderBy("region_id", "origin_ts", "pollutant", "horizon")
-    assert [r.predicted for r in a.collect()] == [r.predicted for r in b.collect()]
+@pytest.fixture(scope="module")
+def grid(spark):
+    """Made-up hourly values of three regions, one of them with a gap; the last third is another part."""
+    rng, rows = np.random.default_rng(1), []
+    for region, hours in ((4, 700), (7, 400), (9, 60)):
+        waves = 20 + 10 * np.sin(np.arange(hours) / 24 * 2 * np.pi)[:, None] + rng.gamma(2, 3, (hours, len(POLLUTANTS)))
+        for n, values in enumerate(waves.tolist()):
+            rows.append((region, START + dt.timedelta(hours=n), *(None if region == 7 and n == 200 else v for v in values), int(3 * n > 2 * hours)))
+    columns = ", ".join(f"{p} double" for p in POLLUTANTS)
+    return spark.createDataFrame(rows, f"region_id bigint, ts timestamp_ntz, {columns}, part int")
 
 
-def test_incomplete_bundle_is_refused(spark, trained):
-    fitted, regions_idx, _, _ = trained
-    with pytest.raises(ValueError):
-        forecasting.save_bundle({"pm25": fitted["pm25"]}, [], regions_idx, "/nonexistent/never-written")
+@pytest.fixture(scope="module")
+def stretches(grid):
+    return materialize(model_rows.stretches(grid))
 
 
-def test_publish_gives_24_rows(spark, sf001, trained):
-    out = models.publish_forecasts(spark, sf001, bundle_path=trained[3]).toPandas()
-    assert len(out) > 0
-    assert (out.groupby("region_id").size() == 24).all()
-    assert (out[["pm25", "pm10", "so2", "co", "no2", "o3"]] >= 0).all().all()
+@pytest.fixture(scope="module")
+def trained(spark, sf001):
+    return models.train_models(spark, sf001)
 
 
-def test_compare_models_beats_mean(spark, sf0001):
+def test_stored_rows_equal_the_training_matrix(grid, stretches):
+    matrix = features.matrix_from_capped(grid.drop("part")).toPandas().sort_values(["region_id", "ts"])
+    found = [rows for _, _, rows in model_rows.read_rows(stretches.toArrow().to_batches())]
+    regions, hours, now, bins, leads = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((hours, regions))
+    assert regions[order].tolist() == matrix["region_id"].tolist()
+    assert (hours[order].astype("datetime64[h]") == matrix["ts"].to_numpy()).all()
+    assert np.array_equal(leads[order].reshape(len(order), -1), matrix[features.LEAD_COLS].to_numpy())
+    assert np.array_equal(now[order], matrix[list(POLLUTANTS)].to_numpy())
+    assert (bins[order] == model_rows.binned(matrix[list(NUMERIC_FEATURES)].to_numpy())).mean() > 0.9999
+    hour, weekday, month, region = boosting.indicator_codes(regions[order], hours[order])
+    for codes, name in ((hour, "hour"), (weekday, "weekday"), (month, "month"), (region, "region_id")):
+        assert codes.tolist() == matrix[name].tolist()
+    first = matrix.iloc[0]
+    assert list(first["indicators"]) == [f"{n}_{first[n]}" for n, low in (("hour", 0), ("weekday", 0), ("month", 1)) if first[n] != low]
+
+
+def test_fits_equal_boosting_over_the_rows(spark, stretches):
+    """Leaf values from the sums are those of boosting that goes through all rows in each round."""
+    trees = boosting.grow(stretches, 3)
+    assert (trees.cuts < boosting.BINS).mean() > 0.1
+    settings = [(p, fold, 1, 20, 0.2, 3 + p % 4, 1.0) for p in range(6) for fold in (0, 1)]
+    fits = boosting.fit(boosting.statistics(stretches, trees), spark.createDataFrame(settings, forecasting.SETTINGS)).collect()
+    rows = list(model_rows.read_rows(stretches.toArrow().to_batches()))
+    assert len(fits) == len(settings)
+    for own in fits:
+        p, depth = own["pollutant"], own["depth"]
+        used = [r for part, _, r in rows if own["fold"] == 0 or part < own["fold"]]
+        left = np.concatenate([r.changes()[:, p] for r in used]).astype(float)
+        values = np.zeros((boosting.TREES, boosting.LEAVES, HORIZON))
+        for turn in range(own["trees"]):
+            tree = turn % boosting.TREES
+            leaves = np.concatenate([trees.leaves(r, p, tree)[0] for r in used]) >> boosting.DEPTH - depth
+            for leaf in np.unique(leaves):
+                inside = leaves == leaf
+                step = own["rate"] * left[inside].sum(axis=0) / (inside.sum() + boosting.RIDGE)
+                left[inside] -= step
+                values[tree, np.arange(boosting.LEAVES) >> boosting.DEPTH - depth == leaf] += step
+        assert np.allclose(np.frombuffer(own["values"], np.float32), values.ravel(), atol=1e-4)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_held_out_error_is_near_or_below_persistence(spark, data_root, trained, tables):
+    forecaster, rows, _ = trained if tables == "sf0.01" else models.train_models(spark, f"{data_root}/{tables}")
+    scored = forecasting.predictions(rows.where(F.col("part") == models.TEST_PART), forecaster)
+    assert scored.where("predicted < 0 OR predicted IS NULL").count() == 0
+    missed = [F.avg(F.abs(F.col(c) - F.col("actual"))).alias(c) for c in ("predicted", "origin_value")]
+    found = scored.groupBy("pollutant").agg(*missed, F.countDistinct("horizon").alias("hours")).collect()
+    assert len(found) == 6
+    for row in found:
+        assert row["hours"] == 24 and row["predicted"] <= 1.1 * row["origin_value"], row
+
+
+def test_a_saved_forecaster_is_whole_and_names_its_inputs(spark, trained):
+    forecaster, rows, path = trained
+    loaded, names = forecasting.load(spark, path)
+    assert all(np.array_equal(a, b) for a, b in zip((*loaded.trees, loaded.values), (*forecaster.trees, forecaster.values)))
+    listed = [r["name"] for r in names.orderBy("position").collect()]
+    regions = sorted(r[0] for r in rows.where(F.col("part") < models.TEST_PART).select("region_id").distinct().collect())
+    assert listed == [*NUMERIC_FEATURES, *forecasting.CALENDAR_FEATURES, *(f"region_id_{r}" for r in regions[1:])]
+    with pytest.raises(ValueError, match="co"):
+        forecasting.save(forecaster, {p: {} for p in POLLUTANTS if p != "co"}, names, f"{path}/never")
+
+
+def test_the_best_trial_has_the_lowest_error_then_number(spark):
+    rows = [(0, 2, 0.5), (0, 1, 0.5), (0, 0, 0.7), (1, 0, 0.1), (1, 1, 0.2)]
+    found = models.best_trials(spark.createDataFrame(rows, "pollutant int, trial int, cv_mae double")).where("is_best").collect()
+    assert sorted((r["pollutant"], r["trial"]) for r in found) == [(0, 1), (1, 0)]
+
+
+def test_every_fit_of_the_search_is_listed(spark, sf001):
+    fits = models.tune_forecaster_budget(spark, sf001).toPandas()
+    assert len(fits) == 366 and (fits.groupby("fold").size() == [6, 120, 120, 120]).all()
+    assert (fits["train_rows"] > 0).all() and (fits["scored_rows"] > 0).all() and fits["mae"].between(0, 3).all()
+    means = fits[fits["fold"] > 0].groupby(["pollutant", "trial"])["mae"].mean()
+    for row in fits[fits["fold"] == 0].itertuples():
+        assert means[row.pollutant].idxmin() == row.trial
+    assert all(100 <= int(p["trees"]) <= 300 and 0.01 <= float(p["rate"]) <= 0.2 and 3 <= int(p["depth"]) <= 6 for p in map(dict, fits["params"]))
+
+
+def test_alignment_reports_missing_and_extra_features(spark):
+    serving = spark.createDataFrame([(3, START, 5, 1.5, None, 9.0)], "region_id bigint, feature_ts timestamp_ntz, hour int, b double, a double, odd double")
+    found = forecasting.align_features(serving, ["a", "b", "c"])
+    assert found.columns == ["region_id", "feature_ts", "hour", "a", "b", "c", "missing_features", "extra_features"]
+    assert tuple(found.first())[3:] == (0.0, 1.5, 0.0, ["c"], ["odd"])
+
+
+def test_published_forecasts_replace_stored_ones_once(spark, sf001, trained):
+    out = models.publish_forecasts(spark, sf001, bundle_path=trained[2]).toPandas()
+    assert len(out) > 0 and (out.groupby("region_id").size() == 24).all() and (out[list(POLLUTANTS)] >= 0).all().all()
+    store = Store(spark, scratch_dir(spark, "store"))
+    store.seed_from(sf001, ("readings", "models", "forecasts"))
+    store.rewrite("models", store.read("models").withColumn("is_active", F.lit(False)))
+    readings = store.read("readings")
+    hour = F.lit(readings.agg(F.max("ts")).first()[0] - dt.timedelta(hours=30)).cast("timestamp_ntz")
+    forecast = forecasting.saved_forecaster(spark, trained[2])
+    sizes = []
+    for _ in range(2):
+        fresh = materialize(forecast(readings, hour))
+        publish_hour(store, hour, fresh)
+        stored = store.read("forecasts").join(fresh.select("region_id", "target_ts"), ["region_id", "target_ts"], "left_semi")
+        assert {(r["status"], r["n"]) for r in stored.groupBy("status").agg(F.count("*").alias("n")).collect()} == {("PENDING", fresh.count())}
+        sizes.append((store.read("forecasts").count(), store.read("models").count()))
+    assert sizes[0] == sizes[1]
+
+
+def test_compared_models_beat_the_mean(spark, sf0001):
     out = models.compare_models(spark, sf0001).toPandas()
-    assert sorted(out.model) == ["boosted_trees", "kernel_regression", "random_forest"]
-    assert sorted(out["rank"]) == [1, 2, 3]
-
-
-def test_a_bundle_loads_all_its_models_or_none(spark, tmp_path):
-    path = str(tmp_path / "bundle")
-    regions_idx = spark.createDataFrame([(1, 0.0)], "region_id bigint, region_idx double")
-    forecasting.save_bundle({p: PipelineModel([]) for p in POLLUTANTS}, ["pm25"], regions_idx, path)
-    assert set(forecasting.load_bundle(spark, path)[0]) == set(POLLUTANTS)
-    (tmp_path / "bundle" / "co").rename(tmp_path / "elsewhere")
-    with pytest.raises(Exception, match="co"):
-        forecasting.load_bundle(spark, path)
+    assert sorted(out["model"]) == ["boosted_trees", "kernel_regression", "random_forest"] and sorted(out["rank"]) == [1, 2, 3]

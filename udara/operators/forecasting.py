@@ -1,32 +1,28 @@
-"""24-hour forecasts: one boosted-tree model per pollutant, the horizon as a feature.
-
-Spark ML fits one label per model, so each origin row is expanded into 24
-rows (horizon 1..24) and one model per pollutant learns all lead times.
-Targets are log(1+x); the model fits the log change from the origin hour's
-value, so a model that learns nothing falls back to persistence. Predictions
-are returned as exp(y)-1, raised to at least zero.
-"""
+"""24-hour forecasts: boosted trees for each pollutant, their saved form, and the rows they publish."""
 
 from __future__ import annotations
 
-import json
-import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
-from udara.operators.features import HORIZON, NUMERIC_FEATURES, model_features
+from udara.operators import boosting
+from udara.operators.features import HORIZON, NUMERIC_FEATURES, serving_matrix
+from udara.operators.model_rows import Rows, binned, read_rows
 
-INDICATORS = ("hour", "weekday", "month", "region")
-# Small, damped boosting: the fitted change from persistence is shrunk, so a
-# model that finds little signal stays close to the persistence forecast.
-DEFAULT_PARAMS = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20, "subsamplingRate": 0.8,
-                  "maxBins": 24, "seed": 42}
+#: Settings of the forecaster when none have been searched for.
+DEFAULT_SETTINGS = {"trees": 200, "rate": 0.05, "depth": 6, "sample": 0.7}
+SETTINGS = "pollutant int, fold int, trial int, trees int, rate double, depth int, sample double"
+#: Indicators of the calendar, without the first level of each.
+CALENDAR_FEATURES = [f"{name}_{level}" for name, levels in (("hour", range(1, 24)), ("weekday", range(1, 7)), ("month", range(2, 13)))
+                     for level in levels]
+_SAVED = "pollutant string, kinds binary, levels binary, picks binary, cuts binary, leaf_values binary, settings map<string,string>"
 
 
 def region_index(regions: DataFrame) -> DataFrame:
@@ -50,127 +46,182 @@ def indicator_indices(df: DataFrame, regions_idx: DataFrame) -> DataFrame:
             .withColumn("region_idx", F.coalesce(F.col("region_idx"), unknown)))
 
 
-def feature_names(regions: DataFrame, pollutant: str | None = None) -> list[str]:
-    """Ordered names of the assembled feature vector (the model manifest).
+class Forecaster(NamedTuple):
+    """Trees and leaf values of all six pollutants."""
+
+    trees: boosting.Trees
+    values: np.ndarray
+
+    def ahead(self, rows: Rows) -> np.ndarray:
+        """Concentrations of the next 24 hours, by row, pollutant and hour; never below zero."""
+        found = np.empty((len(rows.hours), len(POLLUTANTS), HORIZON))
+        for p, values in enumerate(self.values):
+            found[:, p] = boosting.leaf_matrix(self.trees, rows, p) @ values
+        return np.expm1(np.maximum(found + np.log1p(rows.now)[:, :, None], 0))
+
+
+def drawn_settings(trials: int = 20, seed: int = 42) -> list[tuple]:
+    """Settings to try for each pollutant: (pollutant, trial, trees, rate, depth, sample)."""
+    found = []
+    for p in range(len(POLLUTANTS)):
+        rng = np.random.default_rng([seed, p])
+        for trial in range(trials):
+            found.append((p, trial, int(rng.integers(2, 7)) * 50, float(np.exp(rng.uniform(np.log(0.01), np.log(0.2)))),
+                          int(rng.integers(3, 7)), int(rng.integers(5, 10)) / 10))
+    return found
+
 
-    Region indicator names come from the region catalogue, which is small
-    metadata, not fact rows.
+def train(stretches: DataFrame, settings: list[tuple] | None = None, seed: int = 42) -> tuple[Forecaster, dict[str, dict]]:
+    """Fit the six models on all rows of the given stretches; also returns the settings of each.
+
+    ``settings`` has a row like ``drawn_settings`` for each pollutant. Without
+    rows, the models repeat the current value.
     """
-    ids = [r[0] for r in regions.select("region_id").distinct().orderBy("region_id").collect()]
-    names = list(model_features(pollutant) if pollutant else NUMERIC_FEATURES) + ["horizon"]
-    names += [f"hour_{h}" for h in range(1, 24)] + [f"weekday_{d}" for d in range(1, 7)]
-    names += [f"month_{m}" for m in range(2, 13)] + [f"region_id_{i}" for i in ids[1:]]
-    return names
+    spark, usual = stretches.sparkSession, tuple(DEFAULT_SETTINGS.values())
+    rows = [(p, 0, *own) for p, *own in settings or [(p, 0, *usual) for p in range(len(POLLUTANTS))]]
+    trees = boosting.grow(stretches, seed)
+    fits = boosting.fit(boosting.statistics(stretches, trees), spark.createDataFrame(rows, SETTINGS)).collect()
+    values = np.zeros((len(POLLUTANTS), boosting.TREES * boosting.LEAVES, HORIZON), np.float32)
+    for row in fits:
+        values[row["pollutant"]] = np.frombuffer(row["values"], np.float32).reshape(values.shape[1:])
+    return Forecaster(trees, values), {POLLUTANTS[p]: dict(zip(DEFAULT_SETTINGS, own[2:])) for p, *own in rows}
 
 
-def align_features(serving: DataFrame, names: list[str], regions: DataFrame) -> DataFrame:
-    """Serving rows with the numeric features in trained order; missing ones are 0, extras dropped.
+def errors(stretches: DataFrame, trees: boosting.Trees, fits: DataFrame) -> DataFrame:
+    """Mean absolute error on the scale of log(1+x) of each fit, over the rows of the part that its fold is judged on.
 
-    ``missing_features`` and ``extra_features`` report the schema mismatch.
+    Fold f is judged on part f. The leaf values of all fits go to every task;
+    their size depends on the number of fits alone.
     """
-    numeric = [n for n in names if n != "horizon" and not n.startswith(("hour_", "weekday_", "month_", "region_id_"))]
-    have = set(serving.columns)
-    missing = [n for n in numeric if n not in have]
-    extra = [c for c in serving.columns if c not in set(names) and c not in
-             ("region_id", "feature_ts", "ts", "hour", "weekday", "month")]
-    cols = [F.col(n).cast("float").alias(n) if n in have else F.lit(0.0).cast("float").alias(n) for n in numeric]
-    return serving.select("region_id", "feature_ts", "hour", "weekday", "month", *cols,
-                          F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("missing_features"),
-                          F.array(*[F.lit(e) for e in extra]).cast("array<string>").alias("extra_features"))
-
-
-def _assembler_stages(pollutant: str):
-    enc = OneHotEncoder(inputCols=[f"{v}_idx" for v in INDICATORS], outputCols=[f"{v}_vec" for v in INDICATORS],
-                        dropLast=True, handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[*model_features(pollutant), "horizon", *[f"{v}_vec" for v in INDICATORS]],
-                          outputCol="features", handleInvalid="keep")
-    return enc, asm
-
-
-def stack_horizons(df: DataFrame, pollutant: str, with_target: bool = True) -> DataFrame:
-    """One row per origin and horizon with the log-change target of one pollutant."""
-    h = F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("horizon")
-    keep = [c for c in df.columns if not c.endswith(tuple(f"_lead{i}" for i in range(1, HORIZON + 1)))]
-    out = df.select(*keep, h, *([F.array(*[F.col(f"{pollutant}_lead{i}") for i in range(1, HORIZON + 1)]).alias("_leads")]
-                                 if with_target else []))
-    out = out.withColumn("horizon", F.col("horizon").cast("double"))
-    if with_target:
-        out = out.withColumn("actual", F.element_at("_leads", F.col("horizon").cast("int"))).drop("_leads")
-        out = out.withColumn("label", F.log1p("actual") - F.log1p(F.col(pollutant)))
-    return out
-
-
-def fit_forecaster(train: DataFrame, regions_idx: DataFrame, params: dict | None = None) -> dict[str, PipelineModel]:
-    """Fit one pipeline per pollutant on horizon-stacked train rows."""
-    params = {**DEFAULT_PARAMS, **(params or {})}
-    base = indicator_indices(train, regions_idx)
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-
-    def fit_one(p: str) -> PipelineModel:
-        keep = ["region_id", "ts", *model_features(p), *[f"{p}_lead{h}" for h in range(1, HORIZON + 1)],
-                *[f"{v}_idx" for v in INDICATORS]]
-        rows = stack_horizons(base.select(*keep), p).where(F.col("label").isNotNull()).repartition(parallelism)
-        enc, asm = _assembler_stages(p)
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="_yhat", **params)
-        return Pipeline(stages=[enc, asm, gbt]).fit(rows)
-
-    # The six fits are independent; running them from concurrent driver
-    # threads overlaps their many small per-level jobs.
-    with ThreadPoolExecutor(max_workers=len(POLLUTANTS)) as pool:
-        futures = {p: pool.submit(fit_one, p) for p in POLLUTANTS}
-        return {p: f.result() for p, f in futures.items()}
-
-
-def predict(models: dict[str, PipelineModel], df: DataFrame, regions_idx: DataFrame, with_target: bool) -> DataFrame:
-    """Long predictions (keys, pollutant, horizon, predicted[, actual]) for every pollutant model."""
-    base = indicator_indices(df, regions_idx)
-    parts = []
-    for p in POLLUTANTS:
-        if p not in models:
-            continue
-        rows = stack_horizons(base, p, with_target)
-        scored = models[p].transform(rows)
-        pred = F.greatest(F.expm1(F.log1p(F.col(p)) + F.col("_yhat")), F.lit(0.0))
-        cols = ["region_id", F.col("ts").alias("origin_ts"), F.lit(p).alias("pollutant"),
-                F.col("horizon").cast("int").alias("horizon")]
-        if with_target:
-            cols.append(F.col("actual"))
-        parts.append(scored.select(*cols, pred.alias("predicted"), F.col(p).alias("origin_value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def save_bundle(models: dict[str, PipelineModel], names: list[str], regions_idx: DataFrame, path: str) -> None:
-    """Save all six models with the ordered feature names; refuse an incomplete set."""
-    missing = [p for p in POLLUTANTS if p not in models]
-    if missing:
+    stored: dict[tuple, list] = {}
+    for row in fits.select("pollutant", "fold", "trial", "values").collect():
+        stored.setdefault((row["pollutant"], row["fold"]), []).append((row["trial"], np.frombuffer(row["values"], np.float32).reshape(-1, HORIZON)))
+    shared = stretches.sparkSession.sparkContext.broadcast(
+        {key: ([t for t, _ in own], np.hstack([v for _, v in own])) for key, own in stored.items()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for part, _, rows in read_rows(batches):
+            changes, least = rows.changes(), -np.log1p(rows.now).astype(np.float32)
+            for p in range(len(POLLUTANTS)):
+                if (p, part) in shared.value:
+                    trials, values = shared.value[p, part]
+                    ahead = (boosting.leaf_matrix(trees, rows, p) @ values).reshape(len(rows.hours), len(trials), HORIZON)
+                    missed = np.abs(np.maximum(ahead, least[:, p, None, None]) - changes[:, p, None]).mean(axis=2).sum(axis=0)
+                    found += [(p, part, trial, float(m), len(rows.hours)) for trial, m in zip(trials, missed)]
+        if found:
+            kinds = [pa.int32()] * 3 + [pa.float64(), pa.int64()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["pollutant", "fold", "trial", "missed", "rows"])
+
+    return (stretches.mapInArrow(run, "pollutant int, fold int, trial int, missed double, rows bigint")
+            .groupBy("pollutant", "fold", "trial").agg((F.sum("missed") / F.sum("rows")).alias("mae"), F.sum("rows").alias("scored_rows")))
+
+
+def predictions(stretches: DataFrame, forecaster: Forecaster) -> DataFrame:
+    """What the forecaster says for every row, pollutant and hour ahead, beside the ``actual`` and the origin's own value."""
+    shared = stretches.sparkSession.sparkContext.broadcast(tuple(forecaster))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, rows in read_rows(batches):
+            ahead, count = Forecaster(*shared.value).ahead(rows), len(rows.hours)
+            each = len(POLLUTANTS) * HORIZON
+            yield pa.record_batch({
+                "region_id": np.repeat(rows.regions, each), "origin_ts": np.repeat(rows.hours.astype("datetime64[h]").astype("datetime64[us]"), each),
+                "pollutant": pa.array(np.tile(np.repeat(POLLUTANTS, HORIZON), count)),
+                "horizon": np.tile(np.arange(1, HORIZON + 1, dtype=np.int32), count * len(POLLUTANTS)),
+                "actual": np.ascontiguousarray(rows.leads).ravel(), "predicted": ahead.ravel(),
+                "origin_value": np.repeat(rows.now.ravel(), HORIZON)})
+
+    return stretches.mapInArrow(run, "region_id bigint, origin_ts timestamp_ntz, pollutant string, horizon int, actual double, "
+                                     "predicted double, origin_value double")
+
+
+def feature_names(stretches: DataFrame) -> DataFrame:
+    """Ordered names of all features of models trained on these rows (``position``, ``name``), one for each region but the first."""
+    fixed = [*NUMERIC_FEATURES, *CALENDAR_FEATURES]
+    regions = stretches.select("region_id").distinct().withColumn("at", F.row_number().over(Window.orderBy("region_id")))
+    return (stretches.sparkSession.createDataFrame(list(enumerate(fixed)), "position bigint, name string")
+            .union(regions.where("at > 1").select(F.col("at") + len(fixed) - 2, F.concat(F.lit("region_id_"), "region_id"))))
+
+
+def save(forecaster: Forecaster, settings: dict[str, dict], names: DataFrame, path: str) -> None:
+    """Save the models, one row for each pollutant, after their ordered feature names; refuse an incomplete set."""
+    missing = [p for p in POLLUTANTS if p not in settings]
+    if missing or len(forecaster.values) != len(POLLUTANTS):
         raise ValueError(f"not saving: no model for {missing}")
-    for p, m in models.items():
-        m.write().overwrite().save(f"{path}/{p}")
-    regions_idx.write.mode("overwrite").parquet(f"{path}/region_index")
-    manifest = {"pollutants": list(POLLUTANTS), "features": names, "saved_at": time.time()}
-    spark = regions_idx.sparkSession
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/manifest")
-
-
-def load_bundle(spark, path: str, expected_names: list[str] | None = None):
-    """Load a saved bundle; when given, the feature names must match the manifest."""
-    manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-    if expected_names is not None and manifest["features"] != expected_names:
-        raise ValueError("feature names differ from the trained model's manifest")
-    models = {p: PipelineModel.load(f"{path}/{p}") for p in manifest["pollutants"]}
-    regions_idx = spark.read.parquet(f"{path}/region_index")
-    return models, regions_idx, manifest
-
-
-def persistence_mae(scored: DataFrame) -> DataFrame:
-    """Per pollutant, the model's MAE and that of repeating the origin value."""
-    return scored.groupBy("pollutant").agg(
-        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),
-        F.avg(F.abs(F.col("origin_value") - F.col("actual"))).alias("persistence_mae"))
+    names.write.parquet(f"{path}/features")
+    rows = [(p, *(bytearray(part[n].tobytes()) for part in (*forecaster.trees, forecaster.values)), {k: str(v) for k, v in settings[p].items()})
+            for n, p in enumerate(POLLUTANTS)]
+    names.sparkSession.createDataFrame(rows, _SAVED).coalesce(1).write.parquet(f"{path}/models")
+
+
+def load(spark: SparkSession, path: str) -> tuple[Forecaster, DataFrame]:
+    """A saved forecaster and its ordered feature names; fails unless all six models are there."""
+    rows = {r["pollutant"]: r for r in spark.read.parquet(f"{path}/models").collect()}
+    missing = [p for p in POLLUTANTS if p not in rows]
+    if missing:
+        raise ValueError(f"the saved forecaster has no model for {missing}")
+    def stacked(field: str, kind: type, *shape: int) -> np.ndarray:
+        return np.stack([np.frombuffer(rows[p][field], kind).reshape(shape) for p in POLLUTANTS])
+
+    drawn, asked = (boosting.TREES, boosting.DRAWN), (boosting.TREES, boosting.LEAVES - 1)
+    trees = boosting.Trees(stacked("kinds", np.int16, *drawn), stacked("levels", np.int64, *drawn),
+                           stacked("picks", np.int8, *asked), stacked("cuts", np.uint8, *asked))
+    return Forecaster(trees, stacked("leaf_values", np.float32, -1, HORIZON)), spark.read.parquet(f"{path}/features")
+
+
+def align_features(serving: DataFrame, names: list[str]) -> DataFrame:
+    """Serving rows with the numeric features in trained order; missing ones are 0, extra ones are dropped.
+
+    ``missing_features`` and ``extra_features`` name them. Region, time and
+    calendar columns stay as they are: indicators follow from them.
+    """
+    keys = [c for c in ("region_id", "feature_ts", "hour", "weekday", "month", "indicators") if c in serving.columns]
+    missing = [n for n in names if n not in serving.columns]
+    extra = [c for c in serving.columns if c not in names and c not in keys]
+    values = [F.lit(0.0).alias(n) if n in missing else F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names]
+    return serving.select(*keys, *[v.cast("float").alias(n) for v, n in zip(values, names)],
+                          *(F.array(*map(F.lit, x)).cast("array<string>").alias(f"{k}_features") for k, x in (("missing", missing), ("extra", extra))))
+
+
+def saved_forecaster(spark: SparkSession, path: str) -> Callable[[DataFrame, Column], DataFrame]:
+    """A function of readings and an hour that forecasts the next day from the models saved at ``path``.
+
+    It refuses to run where saved and serving features have other names or another order.
+    """
+    forecaster, saved = load(spark, path)
+    names = [r["name"] for r in saved.where(~F.col("name").rlike("^(hour|weekday|month|region_id)_[0-9]+$")).orderBy("position").collect()]
+    if names != list(NUMERIC_FEATURES):
+        raise ValueError("the saved forecaster was trained on other features")
+
+    def forecast(readings: DataFrame, hour: Column) -> DataFrame:
+        serving = serving_matrix(readings, hour)
+        missing = [n for n in names if n not in serving.columns]
+        if missing:
+            raise ValueError(f"serving features lack trained inputs: {missing[:5]}")
+        return next_day(align_features(serving, names), forecaster, hour)
+
+    return forecast
+
+
+def next_day(aligned: DataFrame, forecaster: Forecaster, hour) -> DataFrame:
+    """24 hourly rows after ``hour`` for each aligned serving row: ``region_id``, ``target_ts`` and six concentrations."""
+    shared = aligned.sparkSession.sparkContext.broadcast(tuple(forecaster))
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            numeric = part[list(NUMERIC_FEATURES)].to_numpy(float)
+            hours = part["feature_ts"].to_numpy().astype("datetime64[h]").astype(np.int64)
+            rows = Rows(part["region_id"].to_numpy(), hours, numeric[:, :len(POLLUTANTS)], binned(numeric), np.empty(0))
+            ahead = Forecaster(*shared.value).ahead(rows).transpose(0, 2, 1).reshape(-1, len(POLLUTANTS))
+            found = pd.DataFrame(ahead, columns=list(POLLUTANTS))
+            found.insert(0, "step", np.tile(np.arange(1, HORIZON + 1), len(part)))
+            found.insert(0, "region_id", np.repeat(part["region_id"].to_numpy(), HORIZON))
+            yield found
+
+    columns = ", ".join(f"{p} double" for p in POLLUTANTS)
+    return (aligned.select("region_id", "feature_ts", *NUMERIC_FEATURES).mapInPandas(run, f"region_id bigint, step int, {columns}")
+            .select("region_id", (hour + F.make_interval(hours=F.col("step"))).alias("target_ts"), *POLLUTANTS))
 
 
 def explode_horizons(forecasts_dedup: DataFrame, anchor) -> DataFrame:

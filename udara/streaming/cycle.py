@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from udara import POLLUTANTS
 from udara.operators import evaluation, index
 from udara.operators.forecasting import stamp_active_model, upsert_forecasts
-from udara.session import prepare, scratch_dir
+from udara.session import materialize, prepare, scratch_dir
 from udara.sources import payloads as PL
 from udara.sources.store import Store
 
@@ -92,37 +92,21 @@ def persistence_predictions(readings: DataFrame, hour) -> DataFrame:
 def run_cycle(spark: SparkSession, store: Store, hour, forecaster=None) -> DataFrame:
     """Ingest, audit, forecast and score one cycle hour; returns rows written per step.
 
-    ``forecaster(readings, hour)`` returns the 24-hour predictions; by default
-    the saved model is not required and persistence is published.
+    ``forecaster(readings, hour)`` returns the 24-hour predictions, as
+    ``forecasting.saved_forecaster`` does. A store that has no trained models
+    yet publishes each region's last values.
     """
     prepare(spark)
     hour = F.lit(hour).cast("timestamp_ntz")
     ingested = ingest_hour(store, hour)
     logged = audit_hour(store, hour)
-    preds = (forecaster or persistence_predictions)(store.read("readings"), hour)
+    preds = materialize((forecaster or persistence_predictions)(store.read("readings"), hour))
     published = publish_hour(store, hour, preds)
     scored = score_hour(store, hour)
     counts = [("ingest", ingested), ("audit", logged), ("forecast", published), ("score", scored)]
     return spark.createDataFrame(counts, "step string, rows bigint")
 
 
-def hourly_cycle(spark: SparkSession, tables_dir: str, hour=None) -> DataFrame:
-    """Run the latest cycle hour twice on a fresh store seeded from the tables; the second run writes nothing new.
-
-    Returns per step the rows written on the first and on the repeated run.
-    """
-    prepare(spark)
-    store = Store(spark, scratch_dir(spark, "store"))
-    store.seed_from(tables_dir, TABLES)
-    if hour is None:
-        hour = (store.read("payloads").where(F.col("endpoint") == "current").agg(F.max("requested_for")).first()[0])
-    first = run_cycle(spark, store, hour).withColumnRenamed("rows", "first_run")
-    again = run_cycle(spark, store, hour).withColumnRenamed("rows", "repeat_run")
-    sizes = [(n, store.read(n).count()) for n in ("readings", "forecasts", "validations", "index_history")]
-    size_df = spark.createDataFrame(sizes, "step string, table_rows bigint")
-    return first.join(again, "step").join(size_df, "step", "full")
-
-
 def backfill_late_rows(payloads: DataFrame, readings: DataFrame, index_history: DataFrame):
     """Late history readings to append, and rolling scores for hours not scored yet."""
     late = PL.not_stored(PL.history_candidates(payloads), readings)
