@@ -54,8 +54,16 @@ def word_pieces(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 def _cache(shared: dict) -> PieceCache:
     """The tokenizer's cache, kept by a worker from task to task."""
     if "cache" not in shared:
+        whole = shared["tokenizer"]
+        # Plain words need none of the steps before the model but lower case, and those take most of the time.
+        bare, folds = Tokenizer(whole.model), whole.normalizer is not None and whole.normalizer.normalize_str("Ab") == "ab"
+
         def encode(pieces: list[str]) -> list[list[list[int]]]:
-            return [[e.ids for e in shared["tokenizer"].encode_batch_fast(pieces, add_special_tokens=False)]]
+            words = [p.strip(" \t\r\n") for p in pieces]
+            plain = [folds and w.isascii() and w.isalpha() for w in words]
+            fast = iter(bare.encode_batch_fast([w.lower() for w, p in zip(words, plain) if p], add_special_tokens=False))
+            slow = iter(whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+            return [[next(fast if p else slow).ids for p in plain]]
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         shared["cache"] = PieceCache(encode)
