@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from udara.operators import evaluation, index
+from udara.session import scratch_dir
 from udara.sources import payloads as PL
+from udara.sources.store import Store
 from udara.sources.tables import read_table, stream_source_path
 from udara.streaming import index_stream, readings_stream, validation_stream
 from udara.streaming.common import run_available
@@ -58,3 +60,54 @@ def test_stream_validation_equals_audit(spark, sf001):
     run_available(validation_stream.start(spark, src, f, v, out))
     assert validation_stream.final_logs(spark, out).count() == got.count()
     assert os.path.isdir(f"{out}/_checkpoint")
+
+
+def _store(spark, tables_dir, *names):
+    store = Store(spark, scratch_dir(spark, "store"))
+    store.seed_from(tables_dir, names)
+    return store
+
+
+def _repeats(df, *keys):
+    return df.groupBy(*keys).count().where("count > 1").count()
+
+
+def test_streamed_readings_reach_the_table_once(spark, sf001):
+    src, out = _split_copy(spark, sf001, "payloads", 2, "fetched_at"), tempfile.mkdtemp(prefix="udara-sr-")
+    store = _store(spark, sf001, "readings")
+    before = store.read("readings")
+    new = PL.not_stored(PL.current_candidates(read_table(spark, sf001, "payloads")), before).count()
+    stored, repeated = before.count(), _repeats(before, "region_id", "ts")
+    for run in range(2):
+        # The second run has lost its checkpoint, so every batch comes again.
+        for q in readings_stream.start(spark, src, f"{out}/{run}", lateness_hours=100000, files_per_trigger=1, store=store):
+            run_available(q)
+        assert store.read("readings").count() == stored + new > stored
+    assert _repeats(store.read("readings"), "region_id", "ts") == repeated
+
+
+def test_closed_hours_reach_the_index_history_once(spark, sf0001):
+    src, out = _split_copy(spark, sf0001, "readings", 3, "ts"), tempfile.mkdtemp(prefix="udara-si-")
+    store = _store(spark, sf0001, "index_history")
+    store.rewrite("index_history", store.read("index_history").where("false"))
+    for run in range(2):
+        run_available(index_stream.start(spark, src, f"{out}/{run}", lateness_hours=2, store=store, files_per_trigger=1))
+        last = read_table(spark, sf0001, "readings").agg(F.max("ts")).first()[0]
+        closed = index_stream.final_index(spark, f"{out}/{run}").where(F.col("ts") < F.lit(last).cast("timestamp_ntz") - F.expr("INTERVAL 2 HOURS"))
+        stored = store.read("index_history")
+        assert_same_rows(stored.drop("index_id"), closed.toPandas())
+        assert _repeats(stored, "index_id") == 0
+
+
+def test_logged_forecasts_are_validated_once(spark, sf001):
+    src, out = _split_copy(spark, sf001, "readings", 2, "created_at"), tempfile.mkdtemp(prefix="udara-sv-")
+    store = _store(spark, sf001, "forecasts", "validations")
+    f, v = store.read("forecasts"), store.read("validations")
+    due = {r[0] for r in evaluation.audit_forecasts(f, read_table(spark, sf001, "readings"), v).select("forecast_id").collect()}
+    stored = v.count()
+    for run in range(2):
+        run_available(validation_stream.start(spark, src, f, v, f"{out}/{run}", store=store))
+        validation_stream.mark_logged(store)
+        assert store.read("validations").count() == stored + len(due) > stored
+    open_ = {r[0] for r in store.read("forecasts").where("status = 'PENDING'").select("forecast_id").collect()}
+    assert not due & open_

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
+from udara.operators.evaluation import apply_status
 from udara.session import prepare, scratch_dir
+from udara.sources.store import Store
 from udara.sources.tables import read_table, schema_of, stream_source_path
-from udara.streaming.common import event_time, landed, run_available
+from udara.streaming.common import append_once, event_time, landed, run_available
 
 
 def _null_nan(c):
@@ -22,11 +24,12 @@ def _null_nan(c):
 
 
 def start(spark: SparkSession, source_path: str, forecasts: DataFrame, validations: DataFrame, out_dir: str,
-          lateness: str | None = None, available_now: bool = True):
+          lateness: str | None = None, available_now: bool = True, store: Store | None = None):
     """Start the audit stream against forecasts and logs as they stand now.
 
     ``lateness`` bounds the state kept per reading key; with None every key is
-    kept and the result is exact.
+    kept and the result is exact. With a ``store``, each forecast's first log is
+    appended to its ``validations``; ``mark_logged`` then brings statuses in line.
     """
     prepare(spark)
     raw = spark.readStream.schema(schema_of("readings")).parquet(source_path)
@@ -50,13 +53,24 @@ def start(spark: SparkSession, source_path: str, forecasts: DataFrame, validatio
             ok = c if ok is None else ok & c
         out = j.select("forecast_id", "region_id", "ts", ok.alias("_valid"),
                        *[F.abs(F.col(p) - F.col(f"_a_{p}")).alias(f"err_{p}") for p in POLLUTANTS])
-        out.write.mode("overwrite").parquet(f"{out_dir}/batches/batch={batch_id:09d}")
+        path = f"{out_dir}/batches/batch={batch_id:09d}"
+        out.write.mode("overwrite").parquet(path)
+        if store:
+            logs = batch.sparkSession.read.schema(out.schema).parquet(path).where("_valid").withColumn("validated_at", F.localtimestamp())
+            append_once(store, "validations", logs, ["forecast_id"], "ts", "validation_id")
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (cur.writeStream.outputMode("update").foreachBatch(audit)
             .option("checkpointLocation", f"{out_dir}/_checkpoint/audit").trigger(**trig).start())
 
 
+def mark_logged(store: Store) -> None:
+    """Set the status of every forecast that has a log to VALIDATED; rewrites the table only if one changes."""
+    forecasts, logs = store.read("forecasts"), store.read("validations").select("forecast_id")
+    if not forecasts.where("status IS DISTINCT FROM 'VALIDATED'").join(logs, "forecast_id", "left_semi").isEmpty():
+        store.rewrite("forecasts", apply_status(forecasts, logs))
+
+
 def final_logs(spark: SparkSession, out_dir: str) -> DataFrame:
     """One log row per forecast: its latest audit, when all twelve values were usable."""
     latest = landed(spark, out_dir, ["forecast_id"])
@@ -66,7 +80,10 @@ def final_logs(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay stored readings as a stream against stored forecasts and return the audit log."""
     out = scratch_dir(spark, "stream-validation")
+    store = Store(spark, f"{out}/store")
+    store.seed_from(tables_dir, ["forecasts", "validations"])
     q = start(spark, stream_source_path(tables_dir, "readings"), read_table(spark, tables_dir, "forecasts"),
-              read_table(spark, tables_dir, "validations"), out)
+              read_table(spark, tables_dir, "validations"), out, store=store)
     run_available(q)
+    mark_logged(store)
     return final_logs(spark, out)
