@@ -93,9 +93,9 @@ def _prepared(shared: dict) -> dict:
                for n in range(b.vocab_size())}
 
     def encode(pieces: list[str]) -> list[list[list[int]]]:
-        ids = a.encode_ordinary_batch([f" {p}" for p in pieces], num_threads=1), b.encode(pieces, num_threads=1)
-        broken = [[] if all(b"".join(map(table.get, own)) == f" {p}".encode() for table, own in ((bytes_a, x), (bytes_b, y)))
-                  else [1] for p, x, y in zip(pieces, *ids)]
+        ids = [a.encode_ordinary(f" {p}") for p in pieces], b.encode(pieces, num_threads=1)
+        # Byte-level ids always give the text back; those of b may not.
+        broken = [[] if b"".join(map(bytes_b.get, own)) == f" {p}".encode() else [1] for p, own in zip(pieces, ids[1])]
         return [*ids, broken]
 
     shared["cache"] = PieceCache(encode, 3)
