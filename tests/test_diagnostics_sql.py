@@ -9,7 +9,8 @@ from tests.helpers import assert_same_rows, duck
 from udara.plans import diagnostics, reference_sql
 
 JOBS = ["quality_audit", "describe_pollutants", "histogram", "density", "box_stats", "correlation_matrix",
-        "diurnal_profile", "top_regions", "sensor_freeze", "spike_episodes", "spike_summary", "daily_coverage"]
+        "diurnal_profile", "top_regions", "sensor_freeze", "spike_episodes", "spike_summary", "daily_coverage",
+        "sensor_health"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -17,7 +18,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(getattr(diagnostics, name)(spark, sf001), duck(sf001, reference_sql(name)), rel=1e-7, abs_=1e-9)
 
 
-@pytest.mark.parametrize("name", ["describe_pollutants", "correlation_matrix", "sensor_freeze", "spike_episodes"])
+@pytest.mark.parametrize("name", ["describe_pollutants", "correlation_matrix", "sensor_freeze", "spike_episodes",
+                                  "sensor_health"])
 def test_odd_tables(spark, odd, name):
     assert_same_rows(getattr(diagnostics, name)(spark, odd), duck(odd, reference_sql(name)), rel=1e-7, abs_=1e-9)
 

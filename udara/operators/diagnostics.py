@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from udara import POLLUTANTS
+from udara.functions import ispu
 from udara.operators.clean import current_readings
 from udara.operators.hourly import interpolate, long_values, resample_hourly
-from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, current_positions, running_sums
+from udara.operators.ordered import DEFAULT_BLOCK_ROWS, blocked, current_positions
 from udara.operators.quantiles import exact_quantiles, pivot_quantiles
 
 
@@ -194,73 +195,112 @@ def top_regions(readings: DataFrame, regions: DataFrame, pollutant: str = "co",
                       .alias("rank"), "region_id", "region_name", "mean")
 
 
-def _positioned(readings: DataFrame, block_rows: int) -> DataFrame:
-    """Current rows per (region, ts) with their position and the previous row's values."""
-    pos = current_positions(readings, POLLUTANTS)
-    fr = blocked(pos, lookback=1, block_rows=block_rows)
-    w = Window.partitionBy("region_id", "_blk").orderBy("pos")
-    return (fr.withColumns({f"_prev_{p}": F.lag(p, 1).over(w) for p in POLLUTANTS})
-            .where(~F.col("_halo")).drop("_halo", "_blk"))
+def _in_order(readings: DataFrame, reach: int, block_rows: int) -> DataFrame:
+    """Current rows in blocks of each region's time order, with ``reach`` neighbours on both sides."""
+    return blocked(current_positions(readings, POLLUTANTS), reach, reach, block_rows)
 
 
-def _run_lengths(flagged: DataFrame, start: dict[str, Column], member: dict[str, Column],
-                 block_rows: int) -> DataFrame:
-    """Length of every run per region and pollutant, from run-start and membership flags."""
-    d = flagged.withColumns({f"_st_{p}": start[p].cast("long") for p in POLLUTANTS})
-    d = d.withColumns({f"_in_{p}": member[p] for p in POLLUTANTS})
-    d = running_sums(d, ["region_id"], {f"_st_{p}": f"_run_{p}" for p in POLLUTANTS}, block_rows)
-    items = F.array(*[F.struct(F.lit(p).alias("pollutant"), F.col(f"_run_{p}").alias("run"),
-                               F.col(f"_in_{p}").alias("member")) for p in POLLUTANTS])
-    long = d.select("region_id", F.explode(items).alias("_x")).select("region_id", "_x.*").where("member")
-    return long.groupBy("region_id", "pollutant", "run").agg(F.count(F.lit(1)).alias("length"))
+def _time_order() -> Window:
+    return Window.partitionBy("region_id", "_blk").orderBy("pos")
+
+
+def _with_frozen(rows: DataFrame, min_run: int) -> DataFrame:
+    """Add ``_frozen_*``: 1 where a value belongs to a run of at least ``min_run`` equal ones.
+
+    Such a run has ``min_run - 1`` repeats in a row that end at this row or at
+    most ``min_run - 1`` rows later, so no run has to be followed to its end.
+    """
+    order = _time_order()
+    repeats = {f"_same_{p}": F.coalesce(~F.isnan(p) & (F.col(p) == F.lag(p).over(order)), F.lit(False)).cast("int")
+               for p in POLLUTANTS}
+    ends = {f"_end_{p}": F.min(f"_same_{p}").over(order.rowsBetween(2 - min_run, 0)) for p in POLLUTANTS}
+    frozen = {f"_frozen_{p}": F.max(f"_end_{p}").over(order.rowsBetween(0, min_run - 1)) for p in POLLUTANTS}
+    return rows.withColumns(repeats).withColumns(ends).withColumns(frozen).drop(*repeats, *ends)
+
+
+def _with_spikes(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``_short_*`` and ``_long_*``: 1 on the first row of an episode of 1 or 2, or of more, outliers."""
+    wide = (limits.groupBy("region_id").pivot("pollutant", list(POLLUTANTS)).agg(F.first("limit"))
+            .select("region_id", *[F.col(p).alias(f"_limit_{p}") for p in POLLUTANTS]))
+    out = {f"_out_{p}": F.coalesce(~F.isnan(p) & (F.col(p) > F.col(f"_limit_{p}")), F.lit(False)) for p in POLLUTANTS}
+    order, episodes = _time_order(), {}
+    for p in POLLUTANTS:
+        o = f"_out_{p}"
+        first = F.col(o) & ~F.lag(o, 1, False).over(order)
+        third = F.lead(o, 1, False).over(order) & F.lead(o, 2, False).over(order)
+        episodes |= {f"_short_{p}": (first & ~third).cast("int"), f"_long_{p}": (first & third).cast("int")}
+    return (rows.join(wide, "region_id", "left").withColumns(out).withColumns(episodes)
+            .drop(*out, *[f"_limit_{p}" for p in POLLUTANTS]))
+
+
+def _by_pollutant(**columns: str) -> Column:
+    """One struct per pollutant, from column name patterns such as ``short="_short_{}"``."""
+    return F.explode(F.array(*[F.struct(F.lit(p).alias("pollutant"), *[F.col(c.format(p)).alias(name) for name, c in
+                                                                       columns.items()]) for p in POLLUTANTS]))
 
 
 def sensor_freeze(readings: DataFrame, regions: DataFrame, min_run: int = 4, k: int = 5,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Rows in runs of at least ``min_run`` equal consecutive values; top ``k`` regions per pollutant."""
-    d = _positioned(readings, block_rows)
-    start, member = {}, {}
-    for p in POLLUTANTS:
-        c, prev = F.col(p), F.col(f"_prev_{p}")
-        same = c.isNotNull() & prev.isNotNull() & ~F.isnan(c) & (c == prev)
-        member[p] = c.isNotNull()
-        start[p] = c.isNotNull() & ~same
-    runs = _run_lengths(d, start, member, block_rows)
-    frozen = (runs.where(F.col("length") >= min_run).groupBy("region_id", "pollutant")
-              .agg(F.sum("length").alias("freeze_hours")))
+    """Rows in runs of at least ``min_run`` (2 or more) equal consecutive values; top ``k`` regions per pollutant."""
+    rows = _with_frozen(_in_order(readings, min_run - 1, block_rows), min_run).where(~F.col("_halo"))
+    sums = rows.groupBy("region_id").agg(*[F.sum(f"_frozen_{p}").alias(p) for p in POLLUTANTS])
+    frozen = sums.select("region_id", _by_pollutant(freeze_hours="{}").alias("_x")).select("region_id", "_x.*")
     w = Window.partitionBy("pollutant").orderBy(F.col("freeze_hours").desc(), F.col("region_id"))
-    top = frozen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = frozen.where("freeze_hours > 0").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (top.join(regions.select("region_id", "region_name"), "region_id", "left")
             .select("pollutant", F.col("rank").cast("int"), "region_id", "region_name",
                     F.col("freeze_hours").cast("bigint")))
 
 
-def spike_episodes(readings: DataFrame, iqr_factor: float = 3.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Short (1-2 rows) and long (3+) runs above q3 + 3*IQR per region and pollutant."""
+def spike_limits(readings: DataFrame, iqr_factor: float = 3.0) -> DataFrame:
+    """Per region and pollutant, the value above which a reading is an outlier."""
     cur = current_readings(readings).select("region_id", "ts", *POLLUTANTS)
     q = pivot_quantiles(exact_quantiles(long_values(cur), ["region_id", "pollutant"], "value", [0.25, 0.75]),
                         ["region_id", "pollutant"], {0.25: "q1", 0.75: "q3"})
-    limits = q.select("region_id", "pollutant",
-                      (F.col("q3") + F.lit(iqr_factor) * (F.col("q3") - F.col("q1"))).alias("limit"))
-    wide_limits = (limits.groupBy("region_id").pivot("pollutant", list(POLLUTANTS)).agg(F.first("limit"))
-                   .select("region_id", *[F.col(p).alias(f"_lim_{p}") for p in POLLUTANTS]))
-    d = _positioned(readings, block_rows).join(wide_limits, "region_id", "left")
-    start, member = {}, {}
-    for p in POLLUTANTS:
-        lim = F.col(f"_lim_{p}")
-        out_now = F.coalesce(F.col(p).isNotNull() & ~F.isnan(p) & (F.col(p) > lim), F.lit(False))
-        prev = F.col(f"_prev_{p}")
-        out_prev = F.coalesce(prev.isNotNull() & ~F.isnan(prev) & (prev > lim), F.lit(False))
-        member[p] = out_now
-        start[p] = out_now & ~out_prev
-    runs = _run_lengths(d, start, member, block_rows)
-    counts = runs.groupBy("region_id", "pollutant").agg(
-        F.count_if(F.col("length") <= 2).alias("short"), F.count_if(F.col("length") >= 3).alias("long"))
+    return q.select("region_id", "pollutant",
+                    (F.col("q3") + F.lit(iqr_factor) * (F.col("q3") - F.col("q1"))).alias("limit"))
+
+
+def spike_episodes(readings: DataFrame, iqr_factor: float = 3.0, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Short (1-2 rows) and long (3+) runs above q3 + 3*IQR per region and pollutant."""
+    limits = spike_limits(readings, iqr_factor)
+    rows = _with_spikes(_in_order(readings, 2, block_rows), limits).where(~F.col("_halo"))
+    sums = rows.groupBy("region_id").agg(*[F.sum(f"_{kind}_{p}").alias(f"{kind}_{p}")
+                                           for kind in ("short", "long") for p in POLLUTANTS])
+    counts = (sums.select("region_id", _by_pollutant(short="short_{}", long="long_{}").alias("_x"))
+              .select("region_id", "_x.*"))
     return (limits.join(counts, ["region_id", "pollutant"], "left")
             .select("region_id", "pollutant", "limit", F.coalesce("short", F.lit(0)).cast("bigint").alias("short"),
                     F.coalesce("long", F.lit(0)).cast("bigint").alias("long")))
 
 
+def sensor_health(readings: DataFrame, min_run: int = 4, min_hours: int = 18,
+                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per region, local day and pollutant: coverage, frozen rows and short spikes, and whether the sensor is suspect.
+
+    Runs and episodes are followed across midnight; a short spike counts on the
+    day of its first row. Every day from a region's first to its last has a row.
+    """
+    rows = _with_spikes(_in_order(readings, max(min_run - 1, 2), block_rows), spike_limits(readings))
+    rows = _with_frozen(rows, min_run).where(~F.col("_halo"))
+    local = F.col("ts") + F.expr("INTERVAL 7 HOURS")
+    hours = rows.groupBy("region_id", F.to_date(local).alias("local_date"), F.hour(local).alias("_hour")).agg(
+        F.count("*").alias("_rows"), *[F.max(ispu.is_valid(F.col(p)).cast("int")).alias(f"_valid_{p}") for p in POLLUTANTS],
+        *[F.sum(f"_{kind}_{p}").alias(f"_{kind}_{p}") for kind in ("frozen", "short") for p in POLLUTANTS])
+    days = hours.groupBy("region_id", "local_date").agg(
+        F.sum("_rows").alias("_rows"),
+        *[F.sum(f"_{kind}_{p}").alias(f"_{kind}_{p}") for kind in ("valid", "frozen", "short") for p in POLLUTANTS])
+    calendar = days.groupBy("region_id").agg(F.min("local_date").alias("_from"), F.max("local_date").alias("_to"))
+    calendar = calendar.select("region_id", F.explode(F.sequence("_from", "_to")).alias("local_date"))
+    each = _by_pollutant(readings="_rows", valid_hours="_valid_{}", frozen_rows="_frozen_{}", short_spikes="_short_{}")
+    counts = ["readings", "valid_hours", "frozen_rows", "short_spikes"]
+    return (calendar.join(days, ["region_id", "local_date"], "left").select("region_id", "local_date", each.alias("_x"))
+            .select("region_id", "local_date", "_x.pollutant",
+                    *[F.coalesce(f"_x.{c}", F.lit(0)).cast("bigint").alias(c) for c in counts])
+            .withColumn("suspect", (F.col("valid_hours") < min_hours) | (F.col("frozen_rows") > 0)
+                        | (F.col("short_spikes") > 0)))
+
+
 def spike_summary(episodes: DataFrame) -> DataFrame:
     """Short and long episode totals per pollutant and the short share in percent."""
     t = episodes.groupBy("pollutant").agg(F.sum("short").cast("bigint").alias("short"),

@@ -70,6 +70,11 @@ def spike_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.spike_summary(D.spike_episodes(Tables(spark, tables_dir).readings))
 
 
+def sensor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily coverage, frozen rows and short spikes of every region's six sensors."""
+    return D.sensor_health(Tables(spark, tables_dir).readings)
+
+
 def acf(spark: SparkSession, tables_dir: str, pollutant: str = "pm25", lags: int = 72) -> DataFrame:
     """Autocorrelation of each region's hourly series with 95% bands."""
     return D.acf(Tables(spark, tables_dir).readings, pollutant, lags)
