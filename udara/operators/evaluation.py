@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
-from udara.operators.clean import current_readings
+from udara.functions import ispu
+from udara.operators.clean import clean_readings, current_readings
+from udara.operators.index import with_score
+from udara.operators.moments import day_sums, last_known
 from udara.operators.timeline import dedup_forecasts
 
 ERRS = [f"err_{p}" for p in POLLUTANTS]
@@ -180,3 +183,66 @@ def grade_metrics(metrics: DataFrame) -> DataFrame:
          .when(mape & (v < MAPE_GRADES[0]), "good").when(mape & (v < MAPE_GRADES[1]), "warning").when(mape, "bad")
          .otherwise(g))
     return long.select("pollutant", "metric", "value", g.alias("grade"))
+
+
+def model_scorecard(forecasts: DataFrame, readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Per model, pollutant and local month: error of stored forecasts, and that of repeating the last known value.
+
+    ``skill`` is the share of the baseline's error that a model saves, null
+    where the baseline has none. Every stored forecast counts, repeats too.
+    """
+    issued = forecasts.where("issued_at < target_ts")
+    clean = clean_readings(readings).select("region_id", "ts", *POLLUTANTS)
+    base = last_known(clean, issued.select("region_id", F.col("issued_at").alias("ts")))
+
+    def named(df: DataFrame, ts: str, prefix: str) -> DataFrame:
+        return df.select("region_id", F.col("ts").alias(ts), *[F.col(p).alias(f"{prefix}_{p}") for p in POLLUTANTS])
+
+    pairs = (issued.join(named(clean, "target_ts", "_actual"), ["region_id", "target_ts"])
+             .join(named(base, "issued_at", "_base"), ["region_id", "issued_at"]))
+    each = F.explode(F.array(*[F.struct(
+        F.lit(p).alias("pollutant"), F.abs(F.col(p) - F.col(f"_actual_{p}")).alias("missed"),
+        F.abs(F.col(f"_base_{p}") - F.col(f"_actual_{p}")).alias("base_missed")) for p in POLLUTANTS]))
+    month = F.trunc(F.to_date(F.col("target_ts") + F.expr("INTERVAL 7 HOURS")), "month")
+    errors = pairs.select("model_id", month.alias("month"), each.alias("_x")).select("model_id", "month", "_x.*")
+    cards = errors.where(_usable(F.col("missed")) & _usable(F.col("base_missed"))).groupBy(
+        "model_id", "pollutant", "month").agg(F.count("*").alias("n"), F.avg("missed").alias("mae"),
+                                              F.avg("base_missed").alias("baseline_mae"))
+    return (cards.join(models.select("model_id", "algorithm", "version"), "model_id", "left")
+            .select("model_id", "algorithm", "version", "pollutant", "month", "n", "mae", "baseline_mae",
+                    (1 - F.try_divide("mae", "baseline_mae")).alias("skill")))
+
+
+def _index_of_day(rows: DataFrame, hours: DataFrame, prefix: str) -> DataFrame:
+    """Index at each hour over the 24 hours before it, and whether a mean lay between two bands."""
+    scored = with_score(day_sums(rows, hours))
+    gaps = [(F.col(f"n_{p}") >= ispu.MIN_VALID) & ispu.in_gap(p, F.try_divide(f"sum_{p}", f"n_{p}")) for p in POLLUTANTS]
+    gap = F.exists(F.array(*gaps), lambda g: F.coalesce(g, F.lit(False)))
+    return scored.select("region_id", "ts", F.col("score").alias(f"{prefix}_score"),
+                         F.col("category").alias(f"{prefix}_category"), gap.alias(f"{prefix}_gap"))
+
+
+def warning_skill(readings: DataFrame, forecasts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region: how often forecasts announced unhealthy air that came, missed it, or announced it in vain.
+
+    Compares the index of forecasts with that of readings at every whole hour
+    where both are valid. Where a mean lies between two bands of the index its
+    score means nothing; such hours are only counted as ``gap_hours``.
+    """
+    ahead = dedup_forecasts(forecasts).select("region_id", F.col("target_ts").alias("ts"), *POLLUTANTS)
+    next_hour = F.date_trunc("hour", F.col("ts") + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")).cast("timestamp_ntz")
+    hours = ahead.select("region_id", next_hour.alias("ts")).distinct().select("region_id", F.explode(F.sequence(
+        F.col("ts"), F.col("ts") + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("ts")).distinct()
+    both = _index_of_day(readings, hours, "actual").join(_index_of_day(ahead, hours, "forecast"), ["region_id", "ts"])
+    valid, gap = (F.col("actual_score") > 0) & (F.col("forecast_score") > 0), F.col("actual_gap") | F.col("forecast_gap")
+    came, warned, compared = F.col("actual_score") > 100, F.col("forecast_score") > 100, valid & ~gap
+    counts = both.groupBy("region_id").agg(
+        F.count_if(compared).alias("hours"), F.count_if(valid & gap).alias("gap_hours"),
+        F.count_if(compared & came & warned).alias("hits"), F.count_if(compared & came & ~warned).alias("misses"),
+        F.count_if(compared & ~came & warned).alias("false_alarms"),
+        F.count_if(compared & (F.col("actual_category") == F.col("forecast_category"))).alias("same_category"),
+    ).where("hours + gap_hours > 0")
+    return (counts.join(regions.select("region_id", "region_name"), "region_id", "left")
+            .select("region_id", "region_name", "hours", "gap_hours", "hits", "misses", "false_alarms", "same_category",
+                    F.try_divide("hits", F.col("hits") + F.col("misses")).alias("hit_rate"),
+                    F.try_divide("false_alarms", F.col("hits") + F.col("false_alarms")).alias("false_alarm_ratio")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
@@ -112,6 +112,24 @@ def missing_regions(regions: DataFrame, readings: DataFrame, hour=None) -> DataF
     return regions.join(present, "region_id", "left_anti").select("region_id", "region_name", "latitude", "longitude")
 
 
+def refetch_plan(regions: DataFrame, readings: DataFrame, start="2024-05-18 00:00:00", end=None) -> DataFrame:
+    """Per region, each unbroken run of hours without a reading from ``start`` to ``end`` (default: the latest hour).
+
+    Both hours count; only readings stamped exactly on the hour fill one.
+    ``window_end`` is the first hour after the run.
+    """
+    first, last, hour = as_hour(start, readings), as_hour(end, readings), F.expr("INTERVAL 1 HOUR")
+    on_hour = F.col("ts") == F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    held = readings.where(on_hour & (F.col("ts") >= first) & (F.col("ts") <= last)).select("region_id", "ts").distinct()
+    fences = regions.where(first <= last).select("region_id", F.explode(F.array(first - hour, last + hour)).alias("ts"))
+    following = F.lead("ts").over(Window.partitionBy("region_id").orderBy("ts"))
+    gaps = (held.unionByName(fences).select("region_id", (F.col("ts") + hour).alias("window_start"),
+                                            following.alias("window_end")).where("window_end > window_start"))
+    return gaps.join(regions, "region_id").select(
+        "region_id", "latitude", "longitude", "window_start", "window_end",
+        F.timestamp_diff("HOUR", F.col("window_start"), F.col("window_end")).cast("bigint").alias("hours"))
+
+
 def recent_readings(readings: DataFrame, as_of=None, lookback_hours: int = 96) -> DataFrame:
     """Readings stamped in [as_of - lookback, as_of], values as stored."""
     a = as_hour(as_of, readings)

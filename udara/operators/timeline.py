@@ -33,14 +33,20 @@ def forecast_timeline(readings: DataFrame, forecasts: DataFrame, anchor=None) ->
     """
     t = F.lit(anchor).cast("timestamp_ntz") if anchor is not None else readings.select(F.max("ts")).scalar()
     recent = readings.where((F.col("ts") >= t - F.expr("INTERVAL 23 HOURS")) & (F.col("ts") <= t))
+    fut = forecasts.where((F.col("target_ts") > t) & (F.col("target_ts") <= t + F.expr("INTERVAL 24 HOURS")))
+    s = _scored_steps(recent, fut)
+    return s.select("region_id", "step", "ts", "is_forecast", F.col("score").cast("int").alias("score"),
+                    "category", "dominant", *POLLUTANTS)
+
+
+def _scored_steps(recent: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Series of readings, then forecasts, with each step's sums, counts and score over the 24 entries ending at it."""
     cur = current_readings(recent)
     # Only the last 24 readings can fall in any frame; a top-k window keeps them map-side.
     last = (cur.withColumn("_k", F.row_number().over(Window.partitionBy("region_id").orderBy(F.col("ts").desc())))
             .where(F.col("_k") <= STEPS)
             .select("region_id", "ts", *POLLUTANTS, F.lit(False).alias("is_forecast")))
-    fut = dedup_forecasts(forecasts.where((F.col("target_ts") > t)
-                                          & (F.col("target_ts") <= t + F.expr("INTERVAL 24 HOURS"))))
-    nxt = (fut.withColumn("_k", F.row_number().over(Window.partitionBy("region_id").orderBy("target_ts")))
+    nxt = (dedup_forecasts(upcoming).withColumn("_k", F.row_number().over(Window.partitionBy("region_id").orderBy("target_ts")))
            .where(F.col("_k") <= STEPS)
            .select("region_id", F.col("target_ts").alias("ts"), *POLLUTANTS, F.lit(True).alias("is_forecast")))
     series = last.unionByName(nxt)
@@ -69,19 +75,54 @@ def forecast_timeline(readings: DataFrame, forecasts: DataFrame, anchor=None) ->
         padded[f"n_{p}"] = F.when(use, F.col(f"n_{p}") + pad).otherwise(F.col(f"n_{p}"))
     s = s.withColumns(padded).withColumn("step", (F.col("_e") - F.col("_r") + 1).cast("int"))
     s = s.where(F.col("step") >= 0)
-    s = with_score(s, order=ispu.TIMELINE_ORDER)
-    return s.select("region_id", "step", "ts", "is_forecast", F.col("score").cast("int").alias("score"),
-                    "category", "dominant", *POLLUTANTS)
+    return with_score(s, order=ispu.TIMELINE_ORDER)
+
+
+# What to tell people at each category.
+ADVICE = {
+    "Baik": "Excellent for outdoor activities & sports!",
+    "Sedang": "Moderate air quality. Sensitive groups should reduce outdoor activity.",
+    "Tidak Sehat": "Wear a medical mask if you must go outdoors.",
+    "Sangat Tidak Sehat": "Avoid outdoor physical activities. Vulnerable groups should stay indoors.",
+    "Berbahaya": "OUTDOOR ACTIVITIES PROHIBITED! Keep all windows closed.",
+}
+
+
+def early_warning(readings: DataFrame, forecasts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region's worst forecast hour in the 24 hours after its own latest reading, with health advice.
+
+    ``in_gap`` marks a peak whose mean lies between two bands of the index,
+    where the score of 500 says nothing about the air.
+    """
+    latest = readings.groupBy("region_id").agg(F.max("ts").alias("as_of"))
+    recent = readings.join(latest, "region_id").where(F.col("ts") >= F.col("as_of") - F.expr("INTERVAL 23 HOURS"))
+    upcoming = forecasts.join(latest, "region_id").where(
+        (F.col("target_ts") > F.col("as_of")) & (F.col("target_ts") <= F.col("as_of") + F.expr("INTERVAL 24 HOURS")))
+    steps = _scored_steps(recent, upcoming)
+    gaps = [(F.col("dominant") == p.upper()) & ispu.in_gap(p, F.try_divide(f"sum_{p}", f"n_{p}")) for p in POLLUTANTS]
+    steps = steps.withColumn("in_gap", F.coalesce(F.array_contains(F.array(*gaps), True), F.lit(False)))
+    ahead, bad = F.col("is_forecast") & (F.col("score") > 0), F.col("is_forecast") & (F.col("score") > 100)
+    peak = F.struct((-F.col("score")).alias("score"), "ts", "category", "dominant", "in_gap")
+    worst = steps.groupBy("region_id").agg(
+        F.min(F.when(ahead, peak)).alias("_w"),
+        F.count_if(bad).alias("unhealthy_hours"), F.min(F.when(bad, F.col("ts"))).alias("unhealthy_from")).where("_w IS NOT NULL")
+    advice = F.create_map(*[F.lit(x) for pair in ADVICE.items() for x in pair])
+    return (worst.join(latest, "region_id").join(regions.select("region_id", "region_name"), "region_id", "left")
+            .select("region_id", "region_name", "as_of", F.col("_w.ts").alias("peak_ts"),
+                    (-F.col("_w.score")).cast("int").alias("peak_score"), "_w.category", "_w.dominant", "_w.in_gap",
+                    "unhealthy_hours", "unhealthy_from", advice[F.col("_w.category")].alias("advice")))
 
 
 def leaderboard(timeline: DataFrame, regions: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` worst and cleanest regions per step among scores above 0."""
-    valid = timeline.where(F.col("score") > 0).select("step", "region_id", "score")
+    scores = timeline.select("step", "region_id", "score")
+    valid = F.col("score") > 0
     worst = Window.partitionBy("step").orderBy(F.col("score").desc(), F.col("region_id"))
-    clean = Window.partitionBy("step").orderBy(F.col("score"), F.col("region_id"))
+    clean = Window.partitionBy("step").orderBy(valid.desc(), F.col("score"), F.col("region_id"))
     sides = []
+    # Invalid scores rank last and go afterwards: a filter before the ranking would repeat the whole index formula.
     for side, w in (("worst", worst), ("clean", clean)):
-        sides.append(valid.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        sides.append(scores.withColumn("rank", F.row_number().over(w)).where((F.col("rank") <= k) & valid)
                      .withColumn("side", F.lit(side)))
     out = sides[0].unionByName(sides[1])
     return (out.join(regions.select("region_id", "region_name"), "region_id", "left")
@@ -91,12 +132,13 @@ def leaderboard(timeline: DataFrame, regions: DataFrame, k: int = 5) -> DataFram
 
 def area_summary(timeline: DataFrame) -> DataFrame:
     """Per step over scores above 0: half-up mean, its category, worst and cleanest region."""
-    valid = timeline.where(F.col("score") > 0)
-    agg = valid.groupBy("step").agg(
-        F.round(F.avg("score"), 0).cast("int").alias("mean_score"),
-        F.max_by(F.struct("region_id", "score"), F.struct(F.col("score"), -F.col("region_id"))).alias("_w"),
-        F.min_by(F.struct("region_id", "score"), F.struct(F.col("score"), F.col("region_id"))).alias("_c"),
-        F.count(F.lit(1)).alias("regions"))
+    valid = F.col("score") > 0
+    row = F.struct("region_id", "score")
+    agg = timeline.groupBy("step").agg(
+        F.round(F.avg(F.when(valid, F.col("score"))), 0).cast("int").alias("mean_score"),
+        F.max_by(row, F.when(valid, F.struct(F.col("score"), -F.col("region_id")))).alias("_w"),
+        F.min_by(row, F.when(valid, F.struct(F.col("score"), F.col("region_id")))).alias("_c"),
+        F.count_if(valid).alias("regions")).where("regions > 0")
     cat = F.when(F.col("mean_score") <= 50, "Baik").when(F.col("mean_score") <= 100, "Sedang") \
         .when(F.col("mean_score") <= 200, "Tidak Sehat").when(F.col("mean_score") <= 300, "Sangat Tidak Sehat") \
         .otherwise("Berbahaya")

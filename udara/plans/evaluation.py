@@ -55,3 +55,15 @@ def forecast_trace(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
 def grade_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast metrics graded good, warning or bad."""
     return E.grade_metrics(E.forecast_metrics(_pairs(spark, tables_dir)[0]))
+
+
+def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly error of every model's stored forecasts against repeating the last known value."""
+    t = Tables(spark, tables_dir)
+    return E.model_scorecard(t.forecasts, t.readings, t.models)
+
+
+def warning_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of the forecasts as warnings of unhealthy air."""
+    t = Tables(spark, tables_dir)
+    return E.warning_skill(t.readings, t.forecasts, t.regions)

@@ -97,3 +97,15 @@ def region_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city page document of every region."""
     t = Tables(spark, tables_dir)
     return reports.region_history_report(t.regions, t.readings, t.index_history)
+
+
+def early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's worst forecast hour of the next day, with health advice."""
+    t = Tables(spark, tables_dir)
+    return timeline.early_warning(t.readings, t.forecasts, t.regions)
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str, start="2024-05-18 00:00:00", end=None) -> DataFrame:
+    """Provider history requests that would fill every missing hour."""
+    t = Tables(spark, tables_dir)
+    return reports.refetch_plan(t.regions, t.readings, start, end)

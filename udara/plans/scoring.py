@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
 from udara.functions import ispu
-from udara.operators import clean, index
+from udara.operators import clean, history, index
+from udara.session import scratch_dir
+from udara.sources import writes
+from udara.sources.store import Store
 from udara.sources.tables import Tables
 
 
@@ -53,6 +56,25 @@ def backfill_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.unscored_hours(index.rolling_index(t.readings), t.index_history)
 
 
+def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored scores that late or corrected readings have made wrong, after replacing them in a store."""
+    store = Store(spark, scratch_dir(spark, "store"))
+    store.seed_from(tables_dir, ("index_history",))
+    return writes.rescore_history(store, Tables(spark, tables_dir).readings).drop("index_id")
+
+
+def air_quality_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per index category and the worst day of each region and month."""
+    t = Tables(spark, tables_dir)
+    return history.air_quality_days(t.index_history, t.regions)
+
+
+def unhealthy_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of unhealthy air per region."""
+    t = Tables(spark, tables_dir)
+    return history.unhealthy_episodes(t.index_history, t.regions)
+
+
 def categorize_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each stored score and check the stored category against it."""
     return categorize(Tables(spark, tables_dir).index_history)

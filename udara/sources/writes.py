@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from udara.operators import index
+from udara.operators import history, index
+from udara.session import materialize
 from udara.sources import payloads as PL
 from udara.sources import uploads as UP
 from udara.sources.store import Store
@@ -52,6 +53,15 @@ def backfill_index(store: Store) -> int:
     return n
 
 
+def rescore_history(store: Store, readings: DataFrame) -> DataFrame:
+    """Replace stored scores that the readings contradict, and return what changed; a repeat changes nothing."""
+    stored = store.read("index_history")
+    corrections = materialize(history.outdated_scores(readings, stored))
+    if not corrections.isEmpty():
+        store.rewrite("index_history", history.corrected_history(stored, corrections))
+    return corrections
+
+
 def write_documents(nested: DataFrame, path: str) -> None:
     """One JSON document per row (for example per region timeline), replacing the folder's contents."""
     nested.write.mode("overwrite").json(path)
