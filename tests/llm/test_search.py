@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from tests.llm.rows import prose, table
 from udara.llm import decontamination, fingerprints, licences
@@ -75,6 +76,21 @@ def test_short_texts_have_fingerprints_of_their_own():
     assert "" not in prints.values() and len(set(prints.values())) == len(prints)
 
 
+def test_short_and_very_long_texts_stay_alike_after_an_edit():
+    letters = random.Random(1)
+    texts = ["".join(letters.choices("abcdefghij klmnop", k=12 + n)) for n in range(200)]
+    for text, after in zip(texts, texts[1:]):
+        edited = text[:len(text) - len(text) // 3] + after[:len(text) // 3]
+        own = fingerprints.fingerprint(text)
+        assert fingerprints.likeness(own, fingerprints.fingerprint(edited)) > 0
+        assert fingerprints.likeness(own, fingerprints.fingerprint(after)) < 0.3
+    # Passages far behind the start keep places of their own: swapping two halves of them moves every anchor.
+    filler = "\n" * 4_500_000
+    first, second = prose(1, 3000), prose(2, 3000)
+    own, swapped = (fingerprints.fingerprint(filler + t) for t in (first + second, second + first))
+    assert fingerprints.likeness(own, swapped) < 0.8
+
+
 def test_licence_families(spark):
     texts = [prose(n, 60) for n in range(20)]
     texts[1] += "\nLicensed under the Apache License, Version 2.0."

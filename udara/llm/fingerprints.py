@@ -2,8 +2,9 @@
 
 A run of ``LONG`` characters is an anchor if the smallest hash among its runs
 of ``SHORT`` characters stands at its edge. That depends on the run alone, so
-the same passage gives the same anchors in any text. A fingerprint keeps the
-anchors with the smallest hashes, with their positions.
+the same passage gives the same anchors in any text. Texts too short to hold
+many have smaller anchors besides, found alike. A fingerprint keeps the anchors
+with the smallest hashes, with their positions, in texts of any length.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import base64
 import numpy as np
 
 LONG, SHORT = 24, 8
+#: Texts of fewer characters also have anchors of ``SMALL`` characters, by their pairs of characters.
+FEW, SMALL = 128, 5
 ANCHORS = 64
 #: Characters to a unit of position, and how many units apart a shared anchor may lie from the common shift.
 UNIT, SPREAD = 64, 4
-_ROW = np.dtype([("hash", "<u4"), ("place", "<u2")])
+_ROW = np.dtype([("hash", "<u4"), ("place", "<u4")])
 
 
 def _whole(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,8 +33,28 @@ def _whole(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions and 32-bit hashes of all anchors; a text in which no run is one is an anchor as a whole, an empty one has none."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    if len(points) < LONG:
-        return _whole(points)
+    found = [_long_anchors(points)] if len(points) >= LONG else []
+    if SMALL <= len(points) < FEW:
+        found.append(_small_anchors(points))
+    at, values = (np.concatenate(part) for part in zip(*found)) if found else ((), ())
+    return (at, values) if len(at) else _whole(points)
+
+
+def _small_anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of ``SMALL`` characters: their pair of characters with the smallest hash is the first or the last."""
+    pairs = (points[:-1] * np.uint32(0x9E3779B1) + points[1:]) * np.uint32(0x85EBCA77)
+    pairs ^= pairs >> np.uint32(15)
+    runs = np.lib.stride_tricks.sliding_window_view(pairs, SMALL - 1)
+    least = runs.min(axis=1)
+    at = np.flatnonzero((runs[:, 0] == least) | (runs[:, -1] == least))
+    values = np.zeros(len(at), np.uint32)
+    for column in runs[at].T:
+        values = (values ^ column) * np.uint32(0xC2B2AE3D)
+        values ^= values >> np.uint32(16)
+    return at, values
+
+
+def _long_anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = (points + np.uint32(1)) * np.uint32(0x9E3779B1)
     hashes ^= hashes >> np.uint32(15)
     for size in (1, 2, 4):  # runs of 2, 4 and then SHORT characters, each from two halves
@@ -44,8 +67,6 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     last = LONG - SHORT
     least = np.minimum(least[:count], hashes[last:last + count])
     at = np.flatnonzero((hashes[:count] == least) | (hashes[last:last + count] == least))
-    if not len(at):
-        return _whole(points)
     values = hashes[at] * np.uint32(0xC2B2AE3D) + hashes[at + SHORT]
     values = (values ^ values >> np.uint32(16)) * np.uint32(0x27D4EB2F) + hashes[at + last]
     return at, (values ^ values >> np.uint32(15)) * np.uint32(0x165667B1)
@@ -57,7 +78,7 @@ def fingerprint(text: str) -> str:
     values, first = np.unique(values, return_index=True)
     rows = np.zeros(min(ANCHORS, len(values)), _ROW)
     rows["hash"] = values[:ANCHORS]
-    rows["place"] = np.minimum(places[first[:ANCHORS]] // UNIT, 65_535)
+    rows["place"] = places[first[:ANCHORS]] // UNIT
     return base64.b64encode(rows.tobytes()).decode()
 
 
@@ -73,7 +94,7 @@ def likeness(left: str, right: str) -> float:
     union = np.union1d(a["hash"], b["hash"])[:ANCHORS]
     shared, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
     inside = np.isin(shared, union)
-    shifts = a["place"][i].astype(np.int64)[inside] - b["place"][j][inside]
+    shifts = a["place"][i].astype(np.int64)[inside] - b["place"][j][inside].astype(np.int64)
     if not len(shifts):
         return 0.0
     count = int((np.abs(shifts - np.median(shifts)) <= SPREAD).sum())
