@@ -7,7 +7,7 @@ or a replay) changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
@@ -20,10 +20,10 @@ from udara.sources.store import Store
 TABLES = ("regions", "readings", "payloads", "models", "forecasts", "validations", "index_history")
 
 
-def _with_ids(new: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """Assign ids after the greatest stored one, in a stated order."""
+def _with_ids(new: DataFrame, stored: DataFrame, id_col: str) -> DataFrame:
+    """Assign ids after the greatest stored one, numbered in parallel and so with gaps."""
     top = stored.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    return new.withColumn(id_col, (top + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
+    return new.withColumn(id_col, F.monotonically_increasing_id() + top + 1)
 
 
 def ingest_hour(store: Store, hour) -> DataFrame:
@@ -41,7 +41,7 @@ def audit_hour(store: Store, hour) -> DataFrame:
     forecasts, validations = store.read("forecasts"), store.read("validations")
     due = forecasts.where(F.col("target_ts") <= hour)
     logs = evaluation.audit_forecasts(due, store.read("readings"), validations)
-    logs = _with_ids(logs.withColumn("validated_at", hour), validations, "validation_id", ["forecast_id"])
+    logs = _with_ids(logs.withColumn("validated_at", hour), validations, "validation_id")
     logs = logs.select(*validations.columns)
     n = logs.count()
     store.append("validations", logs)
@@ -59,21 +59,21 @@ def publish_hour(store: Store, hour, predictions: DataFrame) -> DataFrame:
         store.append("models", add.select(*models.columns))
     rows = predictions.crossJoin(F.broadcast(stamp.select("model_id")))
     merged = upsert_forecasts(store.read("forecasts"), rows, hour)
-    merged = _fill_ids(merged, "forecast_id", ["region_id", "target_ts"])
+    merged = _fill_ids(merged, "forecast_id")
     n = rows.count()
     store.rewrite("forecasts", merged)
     return n
 
 
-def _fill_ids(df: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+def _fill_ids(df: DataFrame, id_col: str) -> DataFrame:
     known = df.where(F.col(id_col).isNotNull())
-    new = _with_ids(df.where(F.col(id_col).isNull()).drop(id_col), known, id_col, order)
+    new = _with_ids(df.where(F.col(id_col).isNull()).drop(id_col), known, id_col)
     return known.unionByName(new.select(*df.columns))
 
 
 def score_hour(store: Store, hour) -> DataFrame:
     scores = index.index_at(store.read("readings"), hour)
-    merged = _fill_ids(index.merge_index(store.read("index_history"), scores), "index_id", ["region_id", "ts"])
+    merged = _fill_ids(index.merge_index(store.read("index_history"), scores), "index_id")
     n = scores.count()
     store.rewrite("index_history", merged)
     return n
@@ -138,5 +138,5 @@ def run_backfill(store: Store) -> tuple[int, int]:
     n_scores = scores.count()
     store.append("readings", late.select(*store.read("readings").columns))
     hist = store.read("index_history")
-    store.append("index_history", _with_ids(scores, hist, "index_id", ["region_id", "ts"]).select(*hist.columns))
+    store.append("index_history", _with_ids(scores, hist, "index_id").select(*hist.columns))
     return n_late, n_scores
