@@ -14,7 +14,7 @@ def spark():
     s = build_session("local[4]", app_name="udara-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="udara-ck-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="udara-ck-"))
     yield s
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from udara import POLLUTANTS
@@ -17,12 +17,23 @@ CSV_HEADERS = {"Waktu": "local_time", "Kota": "city", "PM2.5 (µg/m³)": "pm25",
 
 
 def read_upload_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported CSV files with an all-text schema into upload lines (file name and line number kept)."""
+    """Lines of exported CSV files as text, numbered from 1 through all files in the order of their paths.
+
+    A later line thus has a greater ``line_no`` however Spark splits the files:
+    the lines of each split are counted first, then numbered from where the
+    splits before it end.
+    """
     text_schema = ", ".join(f"`{h}` string" for h in CSV_HEADERS)
-    raw = spark.read.option("header", True).schema(text_schema).csv(path)
-    raw = raw.withColumnsRenamed(CSV_HEADERS)
-    return raw.select(F.monotonically_increasing_id().alias("line_no"), F.input_file_name().alias("file_name"),
-                      *[c for c in schema_of("upload_rows").fieldNames() if c not in ("line_no", "file_name")])
+    split = ["file_name", "_start"]
+    lines = (spark.read.option("header", True).schema(text_schema).csv(path)
+             .select("*", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_row"))
+             .withColumnsRenamed(CSV_HEADERS))
+    splits = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    before = F.coalesce(F.sum("_lines").over(Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = splits.select(*split, (before - F.col("_first") + 1).alias("_shift"))
+    return (lines.join(splits, split).withColumn("line_no", F.col("_row") + F.col("_shift"))
+            .select(schema_of("upload_rows").fieldNames()))
 
 
 def parse_number(text: Column) -> Column:

@@ -15,6 +15,7 @@ from udara.sources.store import Store
 def bulk_load(store: Store, uploads: DataFrame, loaded_at) -> dict:
     """Upsert accepted upload lines into readings; quarantine the rest and report unknown cities.
 
+    ``uploads`` are stored lines, or exported files read by ``uploads.read_upload_csv``.
     Loading the same lines again rewrites the same readings.
     """
     regions = store.read("regions")
