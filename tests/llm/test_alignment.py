@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import prose, table
 from udara.llm import alignment
+from udara.llm.textarrays import SLICE_BYTES
 
 
 def overlaps(ends_a, ends_b):
@@ -70,3 +71,11 @@ def test_documents_match_plain_loops(spark, monkeypatch):
     for row, want in zip(rows, expected([r["text"] for r in rows])):
         assert found[row["doc_id"]] == want, row
     assert alignment.aligned(documents.where("false"), alignment.tokenizers(spark)).count() == 0
+
+
+def test_stored_rows_stay_small_however_many_texts_a_task_has(spark):
+    texts = [prose(n, 4000) for n in range(40)]
+    chunks = alignment.aligned_chunks(table(spark, texts).coalesce(1), alignment.tokenizers(spark))
+    sizes = [len(r["pair"]) for r in chunks.select("pair").collect()]
+    assert len(sizes) > 3
+    assert max(sizes) < 4 * SLICE_BYTES

@@ -6,9 +6,11 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,59 +24,38 @@ from udara.session import materialize
 PIECE_BPE = "piece_bpe_32k"
 #: Distinct pairs of documents after which a chunk of them ends.
 CHUNK_PAIRS = 1 << 20
+#: A row for each slice of texts. The first of a chunk lists its distinct pairs; ``pair`` numbers them by document.
 CHUNKS = ("chunk string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
-          "n_links array<bigint>, groups_sha256 array<string>, distinct array<int>, pair array<int>, times array<int>, "
+          "n_links array<bigint>, groups_sha256 array<string>, distinct array<int>, pair binary, times binary, "
           "a array<int>, b array<int>, links array<bigint>")
+#: Encoded bytes after which a written file begins a new group of rows, of which a reader holds one.
+ROW_GROUP = 1 << 25
 COLUMNS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
-#: A first look ahead along a one-to-one stretch; each further look is twice as long.
-FIRST_LOOK = 4
 
-
-def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """Overlapping tokens of two tokenizations of the same bytes, by diagonal run skipping.
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping tokens of two tokenizations of the same bytes, by diagonal runs.
 
     Takes the offset at which each token ends; both lists end alike. Where
-    tokens correspond one to one, ``ends_a[i]`` equals ``ends_b[i + shift]``
-    for a constant shift, so such a stretch is compared in ever longer slices
-    and skipped as a whole. Where the ends part, tokens are followed one by
-    one to the next common end, which gives the new shift.
+    tokens correspond one to one, the number of a pair and its token of b
+    go up together, so their difference stays the same. Such a stretch (a
+    diagonal) is found by that and skipped as a whole.
 
     Returns the indices of the tokens of each overlapping pair, in order, and
     the number of pairs up to the end of each group.
     """
-    i = j = 0
-    count = len(ends_a)
-    left, right, groups = [], [], []
-    while i < count:
-        if ends_a[i] == ends_b[j]:
-            known, look = 1, FIRST_LOOK
-            while ends_a[i + known:i + known + look] == ends_b[j + known:j + known + look] and i + known < count:
-                known, look = min(known + look, count - i), 2 * look
-            while look > 1:
-                look //= 2
-                if ends_a[i + known:i + known + look] == ends_b[j + known:j + known + look]:
-                    known = min(known + look, count - i)
-            groups.extend(range(len(left) + 1, len(left) + known + 1))
-            left.extend(range(i, i + known))
-            right.extend(range(j, j + known))
-            i, j = i + known, j + known
-            continue
-        a, b = ends_a[i], ends_b[j]
-        while a != b:
-            left.append(i)
-            right.append(j)
-            if a < b:
-                i += 1
-                a = ends_a[i]
-            else:
-                j += 1
-                b = ends_b[j]
-        left.append(i)
-        right.append(j)
-        groups.append(len(left))
-        i, j = i + 1, j + 1
-    return left, right, groups
+    if not len(ends_a):
+        return [], [], []
+    last = np.searchsorted(ends_b, ends_a)
+    common = np.asarray(ends_b)[last] == ends_a
+    first = np.concatenate([[0], (last + common)[:-1]])
+    partners = last - first + 1
+    pairs = np.cumsum(partners)
+    shift = first - pairs + partners
+    runs = np.flatnonzero(np.concatenate([[True], shift[1:] != shift[:-1]]))
+    begins = (pairs - partners)[runs]
+    right = np.arange(pairs[-1]) + np.repeat(shift[runs], np.diff(begins, append=pairs[-1]))
+    return np.repeat(np.arange(len(last)), partners), right, pairs[common]
 
 
 def tokenizers(spark: SparkSession, folder: str | None = None, first: str = BYTE_BPE, second: str = PIECE_BPE) -> Broadcast[dict]:
@@ -93,9 +74,10 @@ def _prepared(shared: dict) -> dict:
                for n in range(b.vocab_size())}
 
     def encode(pieces: list[str]) -> list[list[list[int]]]:
-        ids = [a.encode_ordinary(f" {p}") for p in pieces], b.encode(pieces, num_threads=1)
+        texts = [f" {p}" for p in pieces]
+        ids = [a.encode_ordinary(t) for t in texts], b.encode(pieces, num_threads=1)
         # Byte-level ids always give the text back; those of b may not.
-        broken = [[] if b"".join(map(bytes_b.get, own)) == f" {p}".encode() else [1] for p, own in zip(pieces, ids[1])]
+        broken = [[] if b"".join([bytes_b[n] for n in own]) == t.encode() else [1] for t, own in zip(texts, ids[1])]
         return [*ids, broken]
 
     shared["cache"] = PieceCache(encode, 3)
@@ -129,7 +111,7 @@ def _aligned(shared: dict, part: TextSlice) -> tuple[list[np.ndarray], list[str]
     for_a, for_b = np.repeat(whole, np.diff(from_a)), np.repeat(whole, np.diff(from_b))
     a, b = a[for_a].astype(np.int64), b[for_b].astype(np.int64)
     from_a, from_b = (np.concatenate([[0], np.cumsum(np.diff(x) * whole)]) for x in (from_a, from_b))
-    left, right, ends = (np.array(x, np.int64) for x in align(*(np.cumsum(size[ids]).tolist() for size, ids in zip(shared["sizes"], (a, b)))))
+    left, right, ends = (np.array(x, np.int64) for x in align(*(np.cumsum(size[ids]) for size, ids in zip(shared["sizes"], (a, b)))))
     # Groups and links of each text: a text's last token ends its last group.
     last_a = left[ends - 1] + 1
     groups = np.searchsorted(last_a, from_a, "left")
@@ -162,14 +144,18 @@ def aligned_chunks(documents: DataFrame, shared: Broadcast[dict]) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             ids, counts, sums, distinct, pairs, times = zip(*waiting)
-            pairs, times = np.concatenate(pairs), np.concatenate(times)
-            known, which = np.unique(pairs, return_inverse=True)
-            columns = [*(np.concatenate(c) for c in zip(*counts)), [x for own in sums for x in own], np.concatenate(distinct), which,
-                       times, known >> 20, known & (1 << 20) - 1, np.bincount(which, times, len(known)).astype(np.int64)]
-            kinds = [pa.int64()] * 4 + [pa.string()] + [pa.int32()] * 5 + [pa.int64()]
-            lists = [pa.concat_arrays(ids), *(pa.array(c, k) for c, k in zip(columns, kinds))]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists]
-            return pa.record_batch([pa.array([uuid.uuid4().hex]), *lists], names=[c.split()[0] for c in CHUNKS.split(", ")])
+            known, which = np.unique(np.concatenate(pairs), return_inverse=True)
+            links = np.bincount(which, np.concatenate(times), len(known)).astype(np.int64)
+            which = np.split(which.astype(np.int32), np.cumsum([len(own) for own in pairs])[:-1])
+            texts = np.cumsum([0, *map(len, ids)]), [
+                pa.concat_arrays(ids), *(pa.array(np.concatenate(c), pa.int64()) for c in zip(*counts)),
+                pa.array(chain.from_iterable(sums), pa.string()), pa.array(np.concatenate(distinct), pa.int32())]
+            listed = np.array([0, *[len(known)] * len(ids)]), [
+                pa.array(known >> 20, pa.int32()), pa.array(known & (1 << 20) - 1, pa.int32()), pa.array(links)]
+            texts, listed = ([pa.ListArray.from_arrays(pa.array(starts, pa.int32()), c) for c in columns] for starts, columns in (texts, listed))
+            numbers = [pa.array([own.astype(np.int32).tobytes() for own in column], pa.binary()) for column in (which, times)]
+            return pa.record_batch([pa.array([uuid.uuid4().hex] * len(ids)), *texts, *numbers, *listed],
+                                   names=[c.split()[0] for c in CHUNKS.split(", ")])
 
         for batch in batches:
             for part in text_slices(batch["text"]):
@@ -199,33 +185,29 @@ def aligned(documents: DataFrame, shared: Broadcast[dict]) -> DataFrame:
 
     Documents are aligned in chunks. A chunk sends each of its distinct pairs
     once to be counted and gets one number back for it, so a frequent pair has
-    a row for each chunk, not for each link.
+    a row for each chunk, not for each link. Chunks meet their numbers one at a
+    time, so a task's memory doesn't depend on how many it has.
     """
-    chunks = materialize(aligned_chunks(documents, shared))
+    chunks = materialize(aligned_chunks(documents, shared), {"parquet.block.size": ROW_GROUP})
     pairs = chunks.select("chunk", F.posexplode(F.arrays_zip("a", "b", "links")).alias("at", "pair")).select("chunk", "at", "pair.*")
-    counts = pairs.groupBy("a", "b").agg(F.sum("links").alias("count"))
-    counts = materialize(counts)
+    counts = materialize(pairs.groupBy("a", "b").agg(F.sum("links").alias("count")))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     judged = counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
-    answers = (pairs.join(judged, ["a", "b"]).groupBy("chunk")
-               .agg(F.collect_list(F.struct("at", "count", "best")).alias("answers")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(len(batch)):
-                row = {name: batch[name][n].values for name in batch.schema.names}
-                known = row["answers"]
-                known = [] if known is None else known.flatten()
-                values = np.zeros((2, len(row["a"])), np.int64)
-                if len(known):
-                    at = known[0].to_numpy()
-                    values[0, at], values[1, at] = known[1].to_numpy(), known[2].to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(row["distinct"].to_numpy())])
-                which, times = row["pair"].to_numpy(), row["times"].to_numpy()
-                totals = [np.diff(np.concatenate([[0], np.cumsum(v[which] * times)])[ends]) for v in values]
-                yield pa.record_batch([*(row[c] for c in COLUMNS[:5]), pa.array(totals[1]), pa.array(totals[0]), row["groups_sha256"]],
-                                      names=list(COLUMNS))
-
-    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "distinct", "pair", "times", "a", "answers"]
-    return chunks.join(answers, "chunk", "left").select(*columns).mapInArrow(
+    answers = pairs.join(judged, ["a", "b"]).select(F.col("chunk").alias("of"), "at", "count", F.col("best").cast("long").alias("best"))
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        values = np.zeros((2, len(known)), np.int64)
+        for own, name in zip(values, ("best", "count")):
+            own[known["at"].to_numpy()] = known[name].to_numpy()
+        totals = [[], []]
+        for distinct, *numbers in zip(texts["distinct"], texts["pair"], texts["times"]):
+            which, times = (np.frombuffer(x.as_py(), np.int32) for x in numbers)
+            ends = np.concatenate([[0], np.cumsum(distinct.values.to_numpy())])
+            for found, own in zip(totals, values):
+                found.append(np.diff(np.concatenate([[0], np.cumsum(own[which] * times)])[ends]))
+        flat = {name: pc.list_flatten(texts[name]) for name in COLUMNS if name in texts.column_names}
+        return pa.table({**flat, "n_best": np.concatenate(totals[0]), "count_sum": np.concatenate(totals[1])}).select(COLUMNS)
+
+    columns = ["chunk", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "distinct", "pair", "times"]
+    return chunks.select(*columns).groupBy("chunk").cogroup(answers.groupBy("of")).applyInArrow(
         run, ", ".join(f"{c} {'string' if c == 'groups_sha256' else 'bigint'}" for c in COLUMNS))

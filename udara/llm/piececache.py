@@ -80,13 +80,12 @@ class PieceCache:
         keys, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         kept = np.ones(len(part.data) + 1, bool)
         kept[skip] = False
-        ends = np.append(begins[1:], len(part.data))
-        pieces = []
-        for n in missing[first]:
-            a, b = begins[n], ends[n]
-            while b > a and not kept[b - 1]:
-                b -= 1
-            pieces.append(part.data[a:b].tobytes().decode("utf-8", "replace"))
+        chosen = missing[first]
+        starts, ends = begins[chosen], np.append(begins[1:], len(part.data))[chosen]
+        while (skipped := (ends > starts) & ~kept[ends - 1]).any():
+            ends = ends - skipped
+        data = part.data.tobytes()
+        pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
         encoded = self.encode(pieces)
         counts = np.array([[len(ids) for ids in lane] for lane in encoded], np.int32)
         flat = np.fromiter(chain.from_iterable(chain.from_iterable(zip(*encoded))), np.uint32)
