@@ -4,10 +4,12 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from udara import POLLUTANTS
-from udara.operators import boosting, features, forecasting, model_rows
+from udara.operators import boosting, features, forecasting, model_rows, splits
 from udara.operators.features import HORIZON, NUMERIC_FEATURES
 from udara.plans import models
 from udara.session import materialize, scratch_dir
@@ -148,3 +150,13 @@ def test_published_forecasts_replace_stored_ones_once(spark, sf001, trained):
 def test_compared_models_beat_the_mean(spark, sf0001):
     out = models.compare_models(spark, sf0001).toPandas()
     assert sorted(out["model"]) == ["boosted_trees", "kernel_regression", "random_forest"] and sorted(out["rank"]) == [1, 2, 3]
+
+
+def test_compared_rows_hold_no_features_but_those_needed(spark, sf0001):
+    capped = models._capped(spark, sf0001)
+    train, test = models._compared_rows(capped, 500)
+    split = splits.ordered_split(capped)
+    rows = features.matrix_from_capped(capped).select("region_id", "ts", F.col("pm25_lead1").alias("label"))
+    for found, wanted in ((train, splits.tail_sample(split, 500)), (test, split.where("split = 'test'"))):
+        assert_same_rows(found.drop("_raw"), rows.join(wanted.select("region_id", "ts"), ["region_id", "ts"]).toPandas())
+    assert train.select(F.max(F.size(vector_to_array("_raw")))).first()[0] == test.select(F.max(F.size(vector_to_array("_raw")))).first()[0]
