@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import prose, table
-from udara.llm import jobs, language, quality, toxicity
+from udara.llm import jobs, language, quality, samples, toxicity
 
 
 @pytest.mark.parametrize("job, label, folds, kept, least", [
@@ -64,3 +64,20 @@ def test_text_without_letters_has_no_language(spark):
     assert found[900]["language_score"] == 0 and found[900]["_found"] == "kept"
     nothing = language.fit(documents.where("false"))
     assert {r["language"] for r in language.identify(documents, nothing).collect()} == {"und"}
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    """Each of 4,000 documents of a label has an equal part in the model, also the last by any order."""
+    count = 4000
+    documents = spark.range(2 * count).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat(
+        F.lit("some plain words "), F.when(F.col("id") % 2 == 1, "rotten").otherwise("fresh")).alias("text"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    rows = samples.labelled(documents, labels, "toxic", F.lit(True))
+    assert samples.label_counts(rows) == {0: count, 1: count}
+
+    def learner(weights, parts):
+        for texts, marks in parts:
+            weights["seen"] += [len(texts), marks.sum()]
+
+    seen = samples.learn_from_all(rows, 2 * count, {"seen": np.zeros(2)}, learner)["seen"]
+    assert seen.tolist() == [2 * count, count]

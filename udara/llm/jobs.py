@@ -36,14 +36,14 @@ def _judged(held_out: Column, score: Column) -> list[Column]:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out of training."""
     documents, held_out = read(spark, tables_dir, "documents"), remainder("doc_id", 5) == 0
-    model = toxicity.fit(documents, read(spark, tables_dir, "labels"), ~held_out)
+    model = toxicity.fit(documents.where(~held_out), read(spark, tables_dir, "labels"), ~held_out)
     return toxicity.score(documents, model).select(*_judged(held_out, F.col("toxicity")), "flagged")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text quality of every document; a third of the documents is held out of training."""
     documents, held_out = read(spark, tables_dir, "documents"), remainder("doc_id", 3) == 1
-    model = quality.fit(documents, read(spark, tables_dir, "labels"), ~held_out)
+    model = quality.fit(documents.where(~held_out), read(spark, tables_dir, "labels"), ~held_out)
     return quality.score(documents, model).select(*_judged(held_out, F.col("quality_score")))
 
 

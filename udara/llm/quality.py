@@ -8,6 +8,7 @@ number per bucket: the vectors multiplied out with the layer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from udara.llm.samples import MOST_PER_LABEL, labelled_sample
+from udara.llm.samples import Weights, label_counts, labelled, learn_from_all, passes
 from udara.llm.textarrays import (
     SPACED_CASED,
     TextSlice,
@@ -62,54 +63,51 @@ def _features(part: TextSlice):
         yield gram_buckets(points, size, BITS), starts, size - 1
 
 
-def train(texts: list[str], labels: np.ndarray, shares: dict[int, int], width: int = 12, epochs: int = 8,
-          rate: float = 0.5, seed: int = 11) -> QualityModel:
-    """Learn bucket vectors and the output layer from labelled texts.
-
-    ``shares`` holds how many rows of each label the sample stands for. With
-    a single label (or no rows) the model answers its share everywhere. That
-    share is also the fixed intercept, so texts without features get it.
+def _learn(weights: Weights, parts: Iterator[tuple[pa.Array, np.ndarray]], bias: np.ndarray, step: float) -> None:
+    """Go once over texts and labels by stochastic gradient descent, which changes the weights in place."""
+    vectors, layer = weights["vectors"], weights["layer"]
+    for texts, labels in parts:
+        for part in text_slices(texts):
+            features = list(_features(part))
+            for k in range(len(part.starts) - 1):
+                ids = [f[s[k]:max(s[k], s[k + 1] - short)].astype(np.int32) + (n << BITS)
+                       for n, (f, s, short) in enumerate(features)]
+                ids, times = np.unique(np.concatenate(ids), return_counts=True)
+                shares = (times / max(1, times.sum())).astype(np.float32)
+                own = vectors[ids]
+                mean = shares @ own
+                logits = mean @ layer + bias
+                chance = np.exp(logits - logits.max())
+                chance /= chance.sum()
+                chance[labels[part.row + k]] -= 1
+                error = chance.astype(np.float32)
+                own -= step * len(ids) ** 0.5 * np.outer(shares, layer @ error)
+                vectors[ids] = own
+                layer -= step * np.outer(mean, error)
+
+
+def fit(documents: DataFrame, labels: DataFrame, learn: Column, width: int = 12, rate: float = 0.5, seed: int = 11) -> QualityModel:
+    """Learn bucket vectors and the output layer from all label rows where ``learn`` holds.
+
+    With a single label (or no rows) the model answers its share everywhere.
+    That share is also the fixed intercept, so texts without features get it.
     """
-    kinds, size = len(GRAMS) + 2, 1 << BITS
-    share = (shares.get(1, 0) + 1) / (sum(shares.values()) + 2)
-    counts = np.bincount(labels, minlength=2) if len(labels) else np.zeros(2)
-    if not counts.all():
-        return QualityModel(np.zeros((kinds, size), np.float32), float(np.log(share / (1 - share))))
-    documents = []
-    for part in text_slices(pa.array(texts, pa.large_string())):
-        features = list(_features(part))
-        for k in range(len(part.starts) - 1):
-            ids = [f[s[k]:max(s[k], s[k + 1] - short)].astype(np.int64) + n * size
-                   for n, (f, s, short) in enumerate(features)]
-            ids, times = np.unique(np.concatenate(ids).astype(np.int32), return_counts=True)
-            documents.append((ids, (times / max(1, times.sum())).astype(np.float32)))
-    rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (kinds * size, width)).astype(np.float32)
-    layer, bias = np.zeros((width, 2), np.float32), np.log([1 - share, share]).astype(np.float32)
-    layer[0] = -1, 1
-    weight = np.array([shares[0] / counts[0], shares[1] / counts[1]]) / (sum(shares.values()) / len(labels))
+    rows = labelled(documents, labels, "quality", learn)
+    shares = label_counts(rows)
+    count, kinds = sum(shares.values()), len(GRAMS) + 2
+    share = (shares.get(1, 0) + 1) / (count + 2)
+    bias = np.log([1 - share, share]).astype(np.float32)
+    if len(shares) < 2:
+        return QualityModel(np.zeros((kinds, 1 << BITS), np.float32), float(bias[1] - bias[0]))
+    weights = {"vectors": np.random.default_rng(seed).normal(0, 0.1, (kinds << BITS, width)).astype(np.float32),
+               "layer": np.zeros((width, 2), np.float32)}
+    weights["layer"][0] = -1, 1
+    epochs = passes(count)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
-        for n in rng.permutation(len(documents)):
-            ids, part = documents[n]
-            own = vectors[ids]
-            mean = part @ own
-            logits = mean @ layer + bias
-            chance = np.exp(logits - logits.max())
-            chance /= chance.sum()
-            chance[labels[n]] -= 1
-            error = (chance * min(3.0, weight[labels[n]])).astype(np.float32)
-            own -= step * len(ids) ** 0.5 * np.outer(part, layer @ error)
-            vectors[ids] = own
-            layer -= step * np.outer(mean, error)
-    odds = vectors @ (layer[:, 1] - layer[:, 0])
-    return QualityModel(odds.reshape(kinds, size).astype(np.float32), float(bias[1] - bias[0]))
-
-
-def fit(documents: DataFrame, labels: DataFrame, learn: Column, most: int = MOST_PER_LABEL) -> QualityModel:
-    """Train on a bounded sample (``most`` documents of each label) of the label rows where ``learn`` holds."""
-    sample, shares = labelled_sample(documents, labels, "quality", learn, most)
-    return train(sample["text"].tolist(), sample["label"].to_numpy(np.int64), shares)
+        weights = learn_from_all(rows, count, weights, lambda w, parts, step=step: _learn(w, parts, bias, step))
+    odds = weights["vectors"] @ (weights["layer"][:, 1] - weights["layer"][:, 0])
+    return QualityModel(odds.reshape(kinds, -1), float(bias[1] - bias[0]))
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:

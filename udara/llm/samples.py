@@ -1,14 +1,28 @@
-"""Bounded samples of labelled documents for training classifiers on the driver."""
+"""Labelled documents, and passes over all of them that train a classifier in parallel."""
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most documents of each label that a classifier learns from, and the longest text it takes for that.
-MOST_PER_LABEL = 1500
-LONGEST_SAMPLE = 200_000
+from udara.session import materialize
+
+#: Rows that a task learns from at least, where there are as many; an average over tasks of a few rows learns little.
+LEAST_ROWS = 8000
+#: Training goes on for about this many rows: small tables are read up to ``MOST_PASSES`` times, large ones twice.
+ROWS_TO_LEARN, MOST_PASSES = 36_000, 8
+#: A pass over fewer rows than this repeats them, as a few steps change a model too little.
+SHORTEST_PASS = 500
+#: Numbers of a model that travel in one row.
+BLOCK = 1 << 18
+
+Weights = dict[str, np.ndarray]
+#: Improves weights in place, given batches of texts and their labels.
+Learner = Callable[[Weights, Iterator[tuple[pa.Array, np.ndarray]]], None]
 
 
 def remainder(doc_id: str | Column, folds: int) -> Column:
@@ -17,21 +31,73 @@ def remainder(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % folds
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn: Column,
-                    most: int = MOST_PER_LABEL) -> tuple[pd.DataFrame, dict[int, int]]:
-    """Texts (null as empty), languages and labels of at most ``most`` documents of each label 0 and 1.
+def passes(rows: int) -> int:
+    """How often to go over a number of labelled rows."""
+    return int(np.clip(ROWS_TO_LEARN // max(rows, 1), 2, MOST_PASSES))
+
 
-    Only label rows where ``learn`` holds take part. Documents are picked by
-    the hash of their id, so the same tables give the same sample. Texts of
-    over ``LONGEST_SAMPLE`` characters are left out of the sample, which
-    bounds the driver's memory. Also returns how many label rows of each
-    label there are, to weigh the sample back to their shares.
+def labelled(documents: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """``text`` (null as empty), ``lang`` and ``label`` of every document with a label 0 or 1 where ``learn`` holds.
+
+    The join deals texts by id, which mixes them over tasks, and rows are stored
+    in an order by hash: each task meets a mix of labels, and the same one each
+    time. Documents that can't have such a label are best left out before, as
+    all given texts are shuffled.
     """
     rows = labels.where(learn & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
-    shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = [rows.where(F.col("label") == k).orderBy(*order).limit(most) for k in (0, 1)]
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
-    sample = (texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-              .where(F.length("text") <= LONGEST_SAMPLE).toPandas())
-    return sample.sort_values(["doc_id", "text"], kind="stable", ignore_index=True), shares
+    mixed = texts.join(rows.hint("merge"), "doc_id").withColumn("place", F.xxhash64("doc_id", "text"))
+    return materialize(mixed.sortWithinPartitions("place", "label").select("place", "text", "lang", "label"),
+                       {"compression": "zstd"})
+
+
+def label_counts(rows: DataFrame) -> dict[int, int]:
+    """Number of rows of each label."""
+    return {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+
+
+def learn_from_all(rows: DataFrame, count: int, weights: Weights, learner: Learner) -> Weights:
+    """One pass over all ``count`` rows: each task improves the weights on its own rows, and the results are averaged.
+
+    Tasks count by their number of rows. Averages are made block by block in
+    tasks, so that one model reaches the driver, however many tasks there are.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+    times = max(1, SHORTEST_PASS // max(1, count))
+
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = {name: values.copy() for name, values in shared.value.items()}, 0
+
+        def parts() -> Iterator[tuple[pa.Array, np.ndarray]]:
+            nonlocal seen
+            for batch in batches:
+                seen += len(batch)
+                for _ in range(times):
+                    yield batch["text"], batch["label"].to_numpy()
+
+        learner(own, parts())
+        for name, values in own.items() if seen else ():
+            flat = values.ravel()
+            for at in range(0, len(flat), BLOCK):
+                yield pa.record_batch({"name": [name], "at": pa.array([at], pa.int64()), "rows": pa.array([seen], pa.int64()),
+                                       "block": pa.array([flat[at:at + BLOCK].astype(np.float32).tobytes()], pa.binary())})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[str, int], list] = {}
+        for batch in batches:
+            for name, at, seen, block in zip(*(batch[c].to_pylist() for c in ("name", "at", "rows", "block"))):
+                total = sums.setdefault((name, at), [0, 0.0])
+                total[0] += seen
+                total[1] = total[1] + seen * np.frombuffer(block, np.float32).astype(np.float64)
+        for (name, at), (seen, total) in sums.items():
+            yield pa.record_batch({"name": [name], "at": pa.array([at], pa.int64()), "rows": pa.array([seen], pa.int64()),
+                                   "block": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "name string, at bigint, rows bigint, block binary"
+    found = (rows.select("text", "label").coalesce(max(1, count // LEAST_ROWS)).mapInArrow(improve, schema)
+             .repartition("name", "at").mapInArrow(average, schema).collect())
+    better = {name: values.copy() for name, values in weights.items()}
+    for row in found:
+        block = np.frombuffer(row["block"], np.float32)
+        better[row["name"]].reshape(-1)[row["at"]:row["at"] + len(block)] = block
+    return better
