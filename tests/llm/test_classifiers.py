@@ -1,5 +1,6 @@
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -81,3 +82,26 @@ def test_every_labelled_document_is_learnt_from(spark):
 
     seen = samples.learn_from_all(rows, 2 * count, {"seen": np.zeros(2)}, learner)["seen"]
     assert seen.tolist() == [2 * count, count]
+
+
+def test_passes_leave_no_copies_of_a_large_model_on_disk(spark):
+    """A pass that changes one weight of 4 million keeps less on disk than one copy of the model."""
+    rows = table(spark, ["one text"] * 4).where("doc_id < 4").select("text", F.lit(1).alias("label"))
+    folder = spark.sparkContext._temp_dir
+
+    def stored():
+        top = os.path.dirname(folder)
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(top) for name in names)
+
+    def learner(weights, parts):
+        for texts, _ in parts:
+            weights["many"][5] += len(texts)
+
+    before, weights = stored(), {"many": np.ones(1 << 22, np.float32)}
+    for _ in range(3):
+        weights = samples.learn_from_all(rows, 4, weights, learner)
+    assert (weights["many"] != 1).sum() == 1
+    deadline = time.monotonic() + 10
+    while stored() - before > 1 << 24 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert stored() - before < 1 << 24

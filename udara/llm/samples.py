@@ -59,8 +59,11 @@ def label_counts(rows: DataFrame) -> dict[int, int]:
 def learn_from_all(rows: DataFrame, count: int, weights: Weights, learner: Learner) -> Weights:
     """One pass over all ``count`` rows: each task improves the weights on its own rows, and the results are averaged.
 
-    Tasks count by their number of rows. Averages are made block by block in
-    tasks, so that one model reaches the driver, however many tasks there are.
+    Tasks count by their number of rows. They send on only the weights that
+    they changed, as a few thousand texts leave most of a large model alone.
+    Averages are made block by block in tasks, so that one model reaches the
+    driver, however many tasks there are. Copies of the model that the pass
+    left on disks are removed at its end.
     """
     shared = rows.sparkSession.sparkContext.broadcast(weights)
     times = max(1, SHORTEST_PASS // max(1, count))
@@ -77,27 +80,37 @@ def learn_from_all(rows: DataFrame, count: int, weights: Weights, learner: Learn
 
         learner(own, parts())
         for name, values in own.items() if seen else ():
-            flat = values.ravel()
+            flat, before = values.ravel(), shared.value[name].ravel()
             for at in range(0, len(flat), BLOCK):
-                yield pa.record_batch({"name": [name], "at": pa.array([at], pa.int64()), "rows": pa.array([seen], pa.int64()),
-                                       "block": pa.array([flat[at:at + BLOCK].astype(np.float32).tobytes()], pa.binary())})
+                block = flat[at:at + BLOCK]
+                changed = block != before[at:at + BLOCK]
+                if changed.any():
+                    yield listed(name, at, seen, np.packbits(changed), block[changed])
+
+    def listed(name: str, at: int, seen: int, changed: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"name": [name], "at": pa.array([at], pa.int64()), "rows": pa.array([seen], pa.int64()),
+                                "changed": pa.array([changed.tobytes()], pa.binary()),
+                                "block": pa.array([block.astype(np.float32).tobytes()], pa.binary())})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, int], list] = {}
+        sums: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for name, at, seen, block in zip(*(batch[c].to_pylist() for c in ("name", "at", "rows", "block"))):
-                total = sums.setdefault((name, at), [0, 0.0])
-                total[0] += seen
-                total[1] = total[1] + seen * np.frombuffer(block, np.float32).astype(np.float64)
-        for (name, at), (seen, total) in sums.items():
-            yield pa.record_batch({"name": [name], "at": pa.array([at], pa.int64()), "rows": pa.array([seen], pa.int64()),
-                                   "block": pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "name string, at bigint, rows bigint, block binary"
+            for name, at, seen, changed, block in zip(*(batch[c].to_pylist() for c in ("name", "at", "rows", "changed", "block"))):
+                size = len(shared.value[name].ravel()[at:at + BLOCK])
+                total, by = sums.setdefault((name, at), (np.zeros(size), np.zeros(size, np.int64)))
+                places = np.unpackbits(np.frombuffer(changed, np.uint8), count=size).astype(bool)
+                total[places] += seen * np.frombuffer(block, np.float32).astype(np.float64)
+                by[places] += seen
+        for (name, at), (total, by) in sums.items():
+            mean = (total + (count - by) * shared.value[name].ravel()[at:at + BLOCK]) / count
+            yield listed(name, at, count, np.packbits(by > 0), mean[by > 0])
+
+    schema = "name string, at bigint, rows bigint, changed binary, block binary"
     found = (rows.select("text", "label").coalesce(max(1, count // LEAST_ROWS)).mapInArrow(improve, schema)
              .repartition("name", "at").mapInArrow(average, schema).collect())
+    shared.destroy()
     better = {name: values.copy() for name, values in weights.items()}
     for row in found:
-        block = np.frombuffer(row["block"], np.float32)
-        better[row["name"]].reshape(-1)[row["at"]:row["at"] + len(block)] = block
+        block = better[row["name"]].reshape(-1)[row["at"]:row["at"] + BLOCK]
+        block[np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=len(block)).astype(bool)] = np.frombuffer(row["block"], np.float32)
     return better
