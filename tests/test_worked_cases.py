@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from udara import POLLUTANTS
+from udara import POLLUTANTS, session
 from udara.operators import diagnostics, evaluation, features, hourly, reports, splits, timeline
 from udara.operators.forecasting import explode_horizons
 from udara.sources import payloads as PL
 from udara.sources import uploads as UP
+from udara.sources.tables import Tables
 
 READING = ("region_id bigint, ts timestamp_ntz, pm25 double, pm10 double, so2 double, co double, no2 double, "
            "o3 double, created_at timestamp_ntz")
@@ -195,3 +196,14 @@ def test_upload_parsing(spark):
     assert bad == {2: "unknown_city", 3: "bad_time"}
     row = up.select(*[UP.parse_number(F.col(c)).alias(c) for c in ("pm25", "pm10", "so2", "co", "no2")]).collect()[2]
     assert row.pm25 is None and row.pm10 is None and row.so2 is None and row.co is None and row.no2 == 100.0
+
+
+def test_more_readings_are_dealt_to_more_partitions(spark, tmp_path, monkeypatch):
+    columns = ["CAST(id % 7 AS BIGINT) AS region_id", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, CAST(id AS INT)) AS ts",
+               *[f"CAST(1 AS DOUBLE) AS {p}" for p in POLLUTANTS], "CAST(NULL AS TIMESTAMP_NTZ) AS created_at"]
+    spark.range(3000).selectExpr(*columns).write.parquet(f"{tmp_path}/readings.parquet")
+    dealt = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "READINGS_A_PARTITION", 100)
+    assert Tables(spark, str(tmp_path)).readings.count() == 3000 and spark.conf.get(dealt) == "30"
+    monkeypatch.undo()
+    assert Tables(spark, str(tmp_path)).readings.count() == 3000 and spark.conf.get(dealt) == spark.conf.get("spark.sql.shuffle.partitions")
