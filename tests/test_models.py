@@ -82,6 +82,19 @@ def test_fits_equal_boosting_over_the_rows(spark, stretches):
         assert np.allclose(np.frombuffer(own["values"], np.float32), values.ravel(), atol=1e-4)
 
 
+def test_each_question_is_the_best_of_its_node(stretches):
+    """Sums over all rows of a node tell the question that was found from its left side and its parent."""
+    trees, rows = boosting.grow(stretches, 3), list(model_rows.read_rows(stretches.toArrow().to_batches(), model_rows.mean_changes))
+    for p, t, level in ((0, 0, 0), (2, 1, 1), (3, 5, 2), (5, 7, 3)):
+        sums = 0
+        for _, slice_, own in rows:
+            if (slice_ + 3 * t) % model_rows.SLICES < 4:
+                sums = sums + boosting._cell_sums(*trees.leaves(own, p, t, level), boosting._paired(own.leads[:, p]), 1 << level)
+        picks, cuts = boosting._best(sums.reshape(1 << level, boosting.DRAWN, boosting.BINS, 4))
+        nodes = slice((1 << level) - 1, (2 << level) - 1)
+        assert trees.picks[p, t, nodes].tolist() == picks.tolist() and trees.cuts[p, t, nodes].tolist() == cuts.tolist()
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
 def test_held_out_error_is_near_or_below_persistence(spark, data_root, trained, tables):
     forecaster, rows, _ = trained if tables == "sf0.01" else models.train_models(spark, f"{data_root}/{tables}")
