@@ -13,6 +13,7 @@ from udara.operators import evaluation, history, timeline
 from udara.operators.moments import day_sums, last_known
 from udara.plans import evaluation as evaluation_jobs
 from udara.plans import reference_sql, reports, scoring
+from udara.session import deal_out
 from udara.sources import writes
 from udara.sources.store import Store
 from udara.sources.tables import SCHEMAS, Tables, read_table
@@ -130,3 +131,11 @@ def test_warning_skill_counts_each_hour(spark):
     assert row.hours + row.gap_hours >= len(came)
     assert row.misses == sum(came[h] > 100 >= warned[h] for h in came) > 0 and row.false_alarms == 0
     assert row.hits >= sum(came[h] > 100 and warned[h] > 100 for h in came) > 0
+
+
+def test_shuffles_have_a_partition_for_each_hundred_thousand_readings(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    deal_out(spark, 30_000_000)
+    assert int(spark.conf.get(name)) >= 300
+    deal_out(spark, 0)
+    assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
