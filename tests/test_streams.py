@@ -1,7 +1,9 @@
 """Streams equal their batch jobs, and a restart from the checkpoint adds nothing."""
 
+import glob
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ def _split_copy(spark, tables_dir, name, parts, order):
     out = tempfile.mkdtemp(prefix=f"udara-{name}-")
     df = read_table(spark, tables_dir, name)
     df.repartitionByRange(parts, order).sortWithinPartitions(order).write.mode("overwrite").parquet(out)
+    for age, path in enumerate(sorted(glob.glob(f"{out}/part-*"), reverse=True)):  # a stream takes the oldest file first
+        os.utime(path, (time.time() - 10 * age,) * 2)
     return out
 
 
